@@ -1,0 +1,100 @@
+"""Shared fixtures: a local Spark session and DuckDB views over the test tables.
+
+The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+import tempfile
+
+import duckdb
+import pytest
+from pyspark.sql import SparkSession
+
+SOURCE_TABLES = ("prescriptions", "payments", "exclusions", "provider_summary")
+
+
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = (SparkSession.builder.master("local[8]").appName("rxwatch-tests")
+               .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "8g")
+               .getOrCreate())
+    if session.sparkContext.getCheckpointDir() is None and not session.sparkContext.getConf().get(
+            "spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rxwatch-test-ckpt-"))
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+
+
+@pytest.fixture(scope="session")
+def sf_dir():
+    return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir():
+    return os.path.join(data_root(), "sf0.001")
+
+
+def duck_for(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in SOURCE_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    return duck_for(sf_dir)
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6)
+    if hasattr(v, "as_tuple"):
+        return round(float(v), 6)
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 4)) for x in row)
+
+
+def assert_same_rows(spark_df, duck_rel, columns=None, rel_tol=1e-6, abs_tol=1e-6):
+    """Compare a Spark result with DuckDB rows: same columns, same multiset of rows."""
+    cols = columns or spark_df.columns
+    got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.select(*cols).collect()]
+    names = [d[0] for d in duck_rel.description]
+    idx = [names.index(c) for c in cols]
+    want = [tuple(_norm(row[i]) for i in idx) for row in duck_rel.fetchall()]
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    got.sort(key=_key)
+    want.sort(key=_key)
+    for a, b in zip(got, want):
+        for x, y, c in zip(a, b, cols):
+            if isinstance(x, float) or isinstance(y, float):
+                assert x is not None and y is not None or x == y, f"{c}: {a} vs {b}"
+                if x is not None:
+                    assert math.isclose(float(x), float(y), rel_tol=rel_tol, abs_tol=abs_tol), f"{c}: {a} vs {b}"
+            else:
+                assert x == y, f"{c}: {a} vs {b}"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxwatch.operators.providers import chosen_profiles
 from rxwatch.plans import inputs
+from rxwatch.plans import sql_fragments as sqlf
 from rxwatch.session import work_path
 from rxwatch.sources import tables
 from rxwatch.streaming import jobs, labels
@@ -41,3 +42,18 @@ def run_exclusion_label_upsert(spark: SparkSession, data_dir: str, table_dir: st
 
 def exclusion_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_exclusion_label_upsert(spark, data_dir, work_path(spark, "exclusion_labels_table"))
+
+
+# Reference SQL (DuckDB, over views named like the source tables): the final
+# state of each incremental job equals a one-shot aggregation of the whole input.
+PAYMENT_TOTALS_STREAM_SQL = "WITH " + sqlf.TOTALS + " SELECT * FROM totals"
+PROVIDER_STATS_STREAM_SQL = "WITH " + sqlf.STATS + " SELECT * FROM stats"
+PROVIDER_PAYMENTS_STREAM_SQL = ("WITH " + sqlf.PROFILE + ", " + sqlf.TOTALS + """
+  SELECT p.npi, t.total_payment_sum, coalesce(t.payment_count, 0) AS payment_count
+  FROM profile p LEFT JOIN totals t ON t.first_name = p.first_name AND t.last_name = p.last_name
+    AND t.city = p.city AND t.state = p.state""")
+EXCLUSION_LABEL_UPSERT_SQL = """SELECT n.npi, CASE WHEN x.npi IS NULL THEN 0 ELSE 1 END AS is_fraud,
+  x.first_date AS first_exclusion_date, coalesce(x.n, 0) AS exclusion_rows
+  FROM (SELECT DISTINCT npi FROM prescriptions) n
+  LEFT JOIN (SELECT NPI AS npi, min(EXCLDATE) AS first_date, count(*) AS n FROM exclusions
+             WHERE NPI <> 0 GROUP BY NPI) x ON x.npi = n.npi"""

@@ -86,7 +86,8 @@ def drug_feature_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drug_ops.describe_features(selected_drug_values(spark, data_dir))
+    # The quartile search scans the selected values several times; cut their lineage once.
+    return drug_ops.describe_features(selected_drug_values(spark, data_dir).checkpoint())
 
 
 def drug_summary_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat_ops.correlation_matrix(provider_features(spark, data_dir))
+    # Two passes (means, then centred sums) read the checkpointed feature table.
+    return feat_ops.correlation_matrix(provider_features(spark, data_dir).checkpoint())
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:

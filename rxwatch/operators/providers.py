@@ -65,12 +65,16 @@ def chosen_profiles(prescriptions: DataFrame) -> DataFrame:
     """One profile per provider: the smallest (city, state, last, first, specialty).
 
     Fields compare in that order, null before any value, strings by code point.
-    The distinct step shrinks the lines to a few profiles per provider before
-    the struct minimum, which needs a sort-based aggregate.
+    Lines are first reduced to distinct profiles by a hash aggregation (map-side,
+    so the lines are never sorted); only that small set is ordered by the struct
+    minimum. The line count rides in the struct's last field, after the five
+    profile fields, so it never changes which profile wins but keeps the
+    optimiser from dropping the hash step as a redundant distinct.
     """
-    profile = F.struct(*[F.col(n) for n in PROFILE_NAMES])
-    return (provider_profiles(prescriptions)
-            .groupBy("npi").agg(F.min(profile).alias("_p"))
+    per_profile = (prescriptions.groupBy("npi", *[F.col(s).alias(n) for s, n in zip(PROFILE_SOURCE, PROFILE_NAMES)])
+                   .agg(F.count(F.lit(1)).alias("_lines")))
+    profile = F.struct(*[F.col(n) for n in PROFILE_NAMES], F.col("_lines"))
+    return (per_profile.groupBy("npi").agg(F.min(profile).alias("_p"))
             .select("npi", *[F.col(f"_p.{n}").alias(n) for n in PROFILE_NAMES]))
 
 

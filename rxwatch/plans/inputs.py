@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxwatch.session import ensure_checkpoint_dir
 from rxwatch.sources import tables
 
 
 def prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return tables.read_prescriptions(spark, tables.table_path(data_dir, "prescriptions"))
 
 
@@ -20,4 +22,5 @@ def exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return tables.read_provider_summary(spark, tables.table_path(data_dir, "provider_summary"))

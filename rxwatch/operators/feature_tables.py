@@ -1,8 +1,10 @@
 """Composition of the provider feature table from the three sources.
 
-All steps are lazy DataFrames in one plan; the shared inputs (the labeled
-provider table, the prescription lines) appear several times, and Spark reuses
-identical shuffle stages between the branches.
+The labeled provider table feeds five branches (drug summaries, specialty
+counts and weights, the final join). It is one row per provider, far smaller
+than the prescription lines it is aggregated from, so it is checkpointed once
+(written to the shared checkpoint folder) and every branch reads that copy
+instead of re-aggregating the lines. The remaining steps stay lazy.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ class FeatureTables:
 
 
 def build_feature_tables(prescriptions: DataFrame, payments: DataFrame, exclusions: DataFrame,
-                         alpha: float = drugs.ALPHA) -> FeatureTables:
+                         alpha: float = drugs.ALPHA, materialize: bool = True) -> FeatureTables:
     labeled = labels.labeled_providers(prescriptions, payments, exclusions)
+    if materialize:
+        labeled = labeled.checkpoint()
     train_facts = features.train_drug_facts(prescriptions, exclusions)
     ttests = drugs.drug_ttests(train_facts)
     significant = drugs.significant_drugs(ttests, alpha)

@@ -95,7 +95,9 @@ def significant_drugs(ttests: DataFrame, alpha: float = ALPHA) -> DataFrame:
 def drug_drilldown(significant: DataFrame, labeled_facts: DataFrame, n: int = 100) -> DataFrame:
     """All labeled lines of the drug in the n-th (0-based) significant pair by (drug, measure).
 
-    The ordered limit keeps at most n + 1 pairs; the chosen drug is a single
+    The result is the drug's label-0 lines stacked on its label-1 lines with
+    duplicates kept, i.e. the union of the two label slices, taken in one
+    semi-join pass instead of two filtered scans. The ordered limit keeps at most n + 1 pairs; the chosen drug is a single
     row, so broadcasting it is safe.
     """
     top = significant.orderBy(F.col("drug_name").asc(), F.col("measure").asc()).limit(n + 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxwatch.operators import exclusions as excl_ops
 from rxwatch.operators import labels as label_ops
+from rxwatch.operators import ordering
 from rxwatch.operators import payments as pay_ops
 from rxwatch.operators import providers as prov_ops
 from rxwatch.plans import inputs
@@ -110,6 +111,11 @@ def labeled_providers_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
                                               inputs.exclusions(spark, data_dir))
 
 
+def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first five labeled providers by id: a quick look at the final table."""
+    return ordering.preview(labeled_providers(spark, data_dir), ["npi"], n)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     unfilled = label_ops.labeled_providers(inputs.prescriptions(spark, data_dir),
                                            inputs.payments(spark, data_dir),
@@ -189,6 +195,7 @@ LABELED_PROVIDERS_FANOUT_SQL = (_W + ",".join([sqlf.STATS, sqlf.TOTALS]) + """,
   FROM stats s JOIN profiles p ON p.npi = s.npi
   LEFT JOIN totals t ON t.first_name = p.first_name AND t.last_name = p.last_name AND t.city = p.city AND t.state = p.state
   LEFT JOIN listed x ON x.npi = s.npi""")
+PREVIEW_SQL = LABELED_PROVIDERS_SQL + " ORDER BY npi NULLS FIRST LIMIT 5"
 NULL_PROFILE_SQL = (_W + ",".join([sqlf.PROFILE, sqlf.STATS, sqlf.TOTALS, sqlf.LABELS]) + """,
   raw AS (SELECT s.*, p.first_name, p.last_name, p.city, p.state, p.specialty, t.total_payment_sum, l.is_fraud
     FROM stats s JOIN profile p ON p.npi = s.npi

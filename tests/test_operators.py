@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxwatch.operators import clustering, drugs, evaluation, features, labels, payments, providers
-from rxwatch.operators.ordering import running_totals
+from rxwatch.operators.ordering import preview, running_totals
 from rxwatch.sources import tables
 
 PRESCRIPTION_SCHEMA = ("npi bigint, nppes_provider_last_org_name string, nppes_provider_first_name string, "
@@ -211,6 +211,29 @@ def test_ranked_payments_numeric_order(spark):
     assert out == [(1, "Y"), (2, "Z")]
 
 
+def test_preview_is_ordered_head_across_partitions(spark):
+    rows = [(i, f"n{i}") for i in range(40, 0, -1)] + [(None, "null id")]
+    df = spark.createDataFrame(rows, "npi bigint, name string").repartition(6)
+    assert [r["npi"] for r in preview(df, ["npi"]).collect()] == [None, 1, 2, 3, 4]
+    assert preview(df, ["npi"], 100).count() == 41
+
+
+def test_drilldown_stacks_both_label_slices_with_duplicates(spark):
+    # Two lines of provider 2 are identical on purpose: a union keeps both.
+    facts = spark.createDataFrame(
+        [(1, "A", 5.0, 0), (2, "A", 7.0, 1), (2, "A", 7.0, 1), (3, "B", 1.0, 0), (4, "C", 2.0, 1)],
+        "npi bigint, drug_name string, total_drug_cost double, is_fraud int")
+    significant = spark.createDataFrame(
+        [("A", "total_drug_cost"), ("B", "total_drug_cost"), ("C", "total_claim_count")],
+        "drug_name string, measure string")
+    got = sorted(tuple(r) for r in drugs.drug_drilldown(significant, facts, 0).select(*facts.columns).collect())
+    slices = (facts.where((F.col("drug_name") == "A") & (F.col("is_fraud") == 0))
+              .unionByName(facts.where((F.col("drug_name") == "A") & (F.col("is_fraud") == 1))))
+    assert got == sorted(tuple(r) for r in slices.collect())
+    assert len(got) == 3
+    assert drugs.drug_drilldown(significant, facts, 3).count() == 0
+
+
 def test_reader_binds_by_name_and_fails_on_missing(spark, tmp_path):
     path = str(tmp_path / "rx.csv")
     header = ["extra", "total_drug_cost", "npi", "nppes_provider_last_org_name", "nppes_provider_first_name",

@@ -13,9 +13,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-
 from rxwatch.functions.columns import log10p1, split_of
 from rxwatch.operators.exclusions import exclusion_labels
 from rxwatch.operators.providers import drug_facts
@@ -139,9 +136,13 @@ def class_weights(features: DataFrame, positive_weight: float = 2000.0,
 def correlation_matrix(features: DataFrame, columns=(*MODEL_FEATURES, "is_fraud")) -> DataFrame:
     """Pearson r for every ordered pair of columns over training rows where both are present.
 
-    Two passes: the first finds each column's mean, the second sums centred
-    products gated on both values being present. Centring keeps the sums
-    accurate; the pairwise means are restored exactly with
+    Two passes: the first finds each column's mean, the second groups rows by
+    their pattern of missing columns and sums centred values and centred
+    products (nulls as 0). Inside one pattern every column is either always
+    present or always missing, so a pair's sums over the rows where both are
+    present are the sums over the patterns where both are present: exact, with
+    plain sums per row and no per-pair condition. Centring keeps the sums
+    accurate; the pairwise means are restored with
     sum((a - ma)(b - mb)) - n (abar - ma)(bbar - mb). r is null when either
     column is constant over the shared rows.
     """
@@ -149,25 +150,26 @@ def correlation_matrix(features: DataFrame, columns=(*MODEL_FEATURES, "is_fraud"
     cols = list(columns)
     mrow = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
     means = {c: float(mrow[c]) if mrow[c] is not None else 0.0 for c in cols}
-    centred = train.select(*[(F.col(c).cast("double") - F.lit(means[c])).alias(f"x{i}")
+    mask = sum((F.col(c).isNull().cast("long") * F.lit(1 << i) for i, c in enumerate(cols)), F.lit(0).cast("long"))
+    centred = train.select(mask.alias("_mask"),
+                           *[F.coalesce(F.col(c).cast("double") - F.lit(means[c]), F.lit(0.0)).alias(f"x{i}")
                              for i, c in enumerate(cols)])
-    # Six gated terms per unordered pair, packed into one vector per row and
-    # summed by a single vector aggregate.
     pairs_idx = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    terms = []
-    for i, j in pairs_idx:
-        a, b = F.col(f"x{i}"), F.col(f"x{j}")
-        both = a.isNotNull() & b.isNotNull()
-        for term in (F.lit(1.0), a, b, a * b, a * a, b * b):
-            terms.append(F.when(both, term).otherwise(F.lit(0.0)))
-    packed = centred.select(array_to_vector(F.array(*terms)).alias("_v"))
-    # The summed vector has a fixed size (six numbers per column pair), so it
-    # comes back to the driver; r per pair is a few arithmetic operations on it.
-    row = packed.agg(Summarizer.sum(F.col("_v")).alias("_s")).first()
-    sums = row["_s"].toArray() if row["_s"] is not None else [0.0] * len(terms)
+    sums = ([F.count(F.lit(1)).alias("n")] + [F.sum(f"x{i}").alias(f"s{i}") for i in range(len(cols))]
+            + [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}_{j}") for i, j in pairs_idx])
+    # One row per pattern of missing columns: at most 2 ** len(columns) rows,
+    # fixed by the column list rather than the row count.
+    patterns = centred.groupBy("_mask").agg(*sums).collect()
     r_of = {}
-    for k, (i, j) in enumerate(pairs_idx):
-        n, sa, sb, sab, saa, sbb = (float(x) for x in sums[6 * k: 6 * k + 6])
+    for i, j in pairs_idx:
+        bits = (1 << i) | (1 << j)
+        shared = [g for g in patterns if g["_mask"] & bits == 0]
+        n = float(sum(g["n"] for g in shared))
+        sa = sum(g[f"s{i}"] for g in shared)
+        sb = sum(g[f"s{j}"] for g in shared)
+        sab = sum(g[f"p{i}_{j}"] for g in shared)
+        saa = sum(g[f"p{i}_{i}"] for g in shared)
+        sbb = sum(g[f"p{j}_{j}"] for g in shared)
         r = None
         if n > 0:
             caa = saa - sa * sa / n

@@ -198,6 +198,13 @@ MODEL_FRAME_SQL = (_W + _LABELED + " SELECT npi, "
 PROVIDER_FEATURES_SQL = _W + sqlf.FEATURE_CHAIN + " SELECT * FROM features"
 CLASS_WEIGHTS_SQL = (_W + sqlf.FEATURE_CHAIN + """ SELECT npi, is_fraud,
   CASE WHEN is_fraud = 1 THEN 2000.0 ELSE 1.0 END AS weight FROM features WHERE split = 'train'""")
+_CORR_COLUMNS = [*sqlf.MODEL_FEATURES, "is_fraud"]
+CORRELATION_MATRIX_SQL = (_W + sqlf.FEATURE_CHAIN + ", corr_train AS (SELECT * FROM features WHERE split = 'train') "
+                          + " UNION ALL ".join(
+                              f"SELECT '{a}' AS column_a, '{b}' AS column_b, CASE WHEN var_pop({a}) > 0 AND "
+                              f"var_pop({b}) > 0 THEN greatest(-1.0, least(1.0, corr({a}, {b}))) END AS r "
+                              f"FROM corr_train WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+                              for a in _CORR_COLUMNS for b in _CORR_COLUMNS))
 STANDARD_SCALE_SQL = (_W + sqlf.FEATURE_CHAIN + ", st AS (SELECT "
                       + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in sqlf.MODEL_FEATURES)
                       + " FROM features WHERE split = 'train') SELECT f.npi, f.split, f.is_fraud, "

@@ -211,6 +211,24 @@ def test_ranked_payments_numeric_order(spark):
     assert out == [(1, "Y"), (2, "Z")]
 
 
+def test_correlation_uses_rows_where_both_are_present(spark):
+    import pandas as pd
+    rows = [("train", 1.0, 2.0, 5.0, None), ("train", 2.0, None, 5.0, 1.0), ("train", 3.0, 7.0, 5.0, None),
+            ("train", None, 1.0, 5.0, None), ("train", 5.0, 3.0, 5.0, None), ("train", 4.0, 8.0, 5.0, None),
+            ("valid", 100.0, -100.0, 1.0, 9.0)]
+    df = spark.createDataFrame(rows, "split string, a double, b double, c double, d double")
+    got = {(r["column_a"], r["column_b"]): r["r"] for r in features.correlation_matrix(df, ["a", "b", "c", "d"]).collect()}
+    train = pd.DataFrame([r[1:] for r in rows if r[0] == "train"], columns=["a", "b", "c", "d"])
+    want = train.corr()
+    assert len(got) == 16
+    for (x, y), r in got.items():
+        expected = want.loc[x, y]
+        if pd.isna(expected):
+            assert r is None, (x, y)
+        else:
+            assert r == pytest.approx(expected, abs=1e-12), (x, y)
+
+
 def test_preview_is_ordered_head_across_partitions(spark):
     rows = [(i, f"n{i}") for i in range(40, 0, -1)] + [(None, "null id")]
     df = spark.createDataFrame(rows, "npi bigint, name string").repartition(6)

@@ -140,14 +140,19 @@ def drug_feature_pivot(selected_values: DataFrame, npis: DataFrame) -> DataFrame
             .select("npi", F.coalesce(F.col("drug_features"), empty).alias("drug_features")))
 
 
-def drug_summary_features(selected_values: DataFrame, npis: DataFrame) -> DataFrame:
-    """Per provider: log10(1 + mean), log10(1 + sum) (0 if none) and raw sample variance."""
+def drug_value_summary(selected_values: DataFrame) -> DataFrame:
+    """Per provider with a selected value: log10(1 + mean), log10(1 + sum) and raw sample variance."""
     stats = (selected_values.where(F.col("value").isNotNull()).groupBy("npi")
              .agg(F.avg("value").alias("_mean"), F.sum("value").alias("_sum"),
                   F.var_samp("value").alias("drug_variance")))
-    return (npis.select("npi").join(stats, "npi", "left")
-            .select("npi", log10p1(F.col("_mean")).alias("drug_mean"),
-                    F.coalesce(log10p1(F.col("_sum")), F.lit(0.0)).alias("drug_sum"),
+    return stats.select("npi", log10p1(F.col("_mean")).alias("drug_mean"),
+                        log10p1(F.col("_sum")).alias("drug_sum"), "drug_variance")
+
+
+def drug_summary_features(selected_values: DataFrame, npis: DataFrame) -> DataFrame:
+    """The drug value summary for every provider of ``npis``; drug_sum is 0 when there is none."""
+    return (npis.select("npi").join(drug_value_summary(selected_values), "npi", "left")
+            .select("npi", "drug_mean", F.coalesce(F.col("drug_sum"), F.lit(0.0)).alias("drug_sum"),
                     "drug_variance"))
 
 

@@ -1,10 +1,10 @@
 """Composition of the provider feature table from the three sources.
 
-The labeled provider table feeds five branches (drug summaries, specialty
-counts and weights, the final join). It is one row per provider, far smaller
-than the prescription lines it is aggregated from, so it is checkpointed once
-(written to the shared checkpoint folder) and every branch reads that copy
-instead of re-aggregating the lines. The remaining steps stay lazy.
+The labeled provider table feeds the specialty counts and the final join. It
+is one row per provider, far smaller than the prescription lines it is
+aggregated from, so it is checkpointed once (written to the shared checkpoint
+folder) and every branch reads that copy instead of re-aggregating the lines.
+The remaining steps stay lazy.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ class FeatureTables:
     ttests: DataFrame
     significant: DataFrame
     selected_values: DataFrame
-    drug_summary: DataFrame
+    drug_summary: DataFrame  # providers with at least one selected drug value
     specialty_counts: DataFrame
     specialty_weights: DataFrame
     features: DataFrame
@@ -39,9 +39,9 @@ def build_feature_tables(prescriptions: DataFrame, payments: DataFrame, exclusio
     significant = drugs.significant_drugs(ttests, alpha)
     first_values = drugs.first_drug_value(providers.drug_facts(prescriptions))
     selected = drugs.selected_drug_values(first_values, significant)
-    summary = drugs.drug_summary_features(selected, labeled)
+    summary = drugs.drug_value_summary(selected)
     counts = features.specialty_fraud_counts(labeled)
     weights = features.specialty_weight(labeled, counts)
-    table = features.assemble_features(labeled, summary, weights)
+    table = features.assemble_features(labeled, summary, counts)
     return FeatureTables(labeled, train_facts, ttests, significant, selected, summary, counts,
                          weights, table)

@@ -100,28 +100,37 @@ def specialty_fraud_counts(labeled: DataFrame) -> DataFrame:
             .groupBy("specialty").agg(F.count(F.lit(1)).alias("n_positive")))
 
 
-def specialty_weight(labeled: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each provider's specialty count of excluded training providers, 0 if none.
+def _join_specialty_weight(df: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add spec_weight, the row's specialty count of excluded training providers (0 if none).
 
     The count table has one row per specialty; the null-safe join matches a
     null specialty to the null group.
     """
     c = counts.select(F.col("specialty").alias("_spec"), "n_positive")
-    return (labeled.select("npi", "specialty")
-            .join(c, labeled["specialty"].eqNullSafe(c["_spec"]), "left")
-            .select("npi", F.coalesce(F.col("n_positive"), F.lit(0)).cast("bigint").alias("spec_weight")))
+    return (df.join(c, df["specialty"].eqNullSafe(c["_spec"]), "left")
+            .withColumn("spec_weight", F.coalesce(F.col("n_positive"), F.lit(0)).cast("bigint"))
+            .drop("_spec", "n_positive"))
+
+
+def specialty_weight(labeled: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each provider's specialty count of excluded training providers, 0 if none."""
+    return _join_specialty_weight(labeled.select("npi", "specialty"), counts).select("npi", "spec_weight")
+
 
+def assemble_features(labeled: DataFrame, drug_summary: DataFrame, counts: DataFrame) -> DataFrame:
+    """npi, split, is_fraud and the fifteen features in model order.
 
-def assemble_features(labeled: DataFrame, drug_summary: DataFrame, weights: DataFrame) -> DataFrame:
-    """npi, split, is_fraud and the fifteen features in model order."""
-    feats = (base_features(labeled)
-             .join(drug_summary.select("npi", "drug_sum"), "npi", "left")
-             .join(weights, "npi", "left"))
+    ``drug_summary`` may hold only providers with selected drug values (the
+    others get drug_sum 0), and the specialty counts are joined by specialty,
+    so the provider table is joined once by id rather than once per branch.
+    """
+    feats = (_join_specialty_weight(base_features(labeled), counts)
+             .join(drug_summary.select("npi", "drug_sum"), "npi", "left"))
     return feats.select(
         "npi", split_of(F.col("npi")).alias("split"), F.col("is_fraud").cast("int"),
         *[c for c in LOGGED_COLUMNS], *SPREAD_COLUMNS,
         F.coalesce(F.col("drug_sum"), F.lit(0.0)).alias("drug_sum"),
-        F.coalesce(F.col("spec_weight"), F.lit(0)).cast("double").alias("spec_weight"))
+        F.col("spec_weight").cast("double").alias("spec_weight"))
 
 
 def class_weights(features: DataFrame, positive_weight: float = 2000.0,

@@ -120,6 +120,17 @@ def first_drug_value(facts: DataFrame) -> DataFrame:
                     "_first.total_claim_count", "_first.total_day_supply"))
 
 
+def facts_of_selected_drugs(facts: DataFrame, significant: DataFrame) -> DataFrame:
+    """The lines of drugs that have a significant pair, taken before the first-value step.
+
+    The first value is chosen per (npi, drug), so dropping other drugs first
+    changes no result and shuffles only the selected drugs' lines. The drug
+    list has at most one row per drug; adaptive execution broadcasts it when
+    its measured size allows and shuffles both sides otherwise.
+    """
+    return facts.join(significant.select("drug_name").distinct(), "drug_name", "left_semi")
+
+
 def selected_drug_values(first_values: DataFrame, significant: DataFrame) -> DataFrame:
     """(npi, feature, value) for every selected pair whose drug the provider prescribed."""
     chosen = significant.select("drug_name", "measure", "feature")

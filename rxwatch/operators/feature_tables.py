@@ -37,7 +37,11 @@ def build_feature_tables(prescriptions: DataFrame, payments: DataFrame, exclusio
     train_facts = features.train_drug_facts(prescriptions, exclusions)
     ttests = drugs.drug_ttests(train_facts)
     significant = drugs.significant_drugs(ttests, alpha)
-    first_values = drugs.first_drug_value(providers.drug_facts(prescriptions))
+    if materialize:
+        # At most three rows per drug, read twice (line filter, value join).
+        significant = significant.checkpoint()
+    first_values = drugs.first_drug_value(
+        drugs.facts_of_selected_drugs(providers.drug_facts(prescriptions), significant))
     selected = drugs.selected_drug_values(first_values, significant)
     summary = drugs.drug_value_summary(selected)
     counts = features.specialty_fraud_counts(labeled)

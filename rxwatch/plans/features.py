@@ -73,8 +73,11 @@ def first_drug_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selected_drug_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drug_ops.selected_drug_values(first_drug_value(spark, data_dir),
-                                         significant_drugs(spark, data_dir))
+    # The pair table is small and read twice (line filter, value join); compute it once.
+    significant = significant_drugs(spark, data_dir).checkpoint()
+    facts = drug_ops.facts_of_selected_drugs(prov_ops.drug_facts(inputs.prescriptions(spark, data_dir)),
+                                             significant)
+    return drug_ops.selected_drug_values(drug_ops.first_drug_value(facts), significant)
 
 
 def _provider_ids(spark: SparkSession, data_dir: str) -> DataFrame:

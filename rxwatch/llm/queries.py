@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxwatch.llm import quality_rules
+from rxwatch.llm import packing, quality_rules, resharding, url_filter
 from rxwatch.session import work_path
 
 
@@ -27,3 +28,42 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.with_verdicts(measures, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "lang", "junk_level")
+
+
+SHARDS = 8
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents stored by source, whose shards are very uneven, spread over eight shards of near equal bytes."""
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", "text", packing.byte_length(F.col("text")).alias("size"),
+        F.pmod(F.crc32(F.coalesce("source", F.lit(""))), F.lit(SHARDS)).cast("int").alias("shard"))
+    stored = work_path(spark, "shards")
+    resharding.write_shards(docs, stored)
+    placed = resharding.reshard(spark, stored, work_path(spark, "moved-shards"), SHARDS)
+    digest = placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "shard",
+                           "old_shard", "block", "first_slot")
+    return resharding.with_slots(digest).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+URL_RULES = [
+    url_filter.Rule("com", "/", url_filter.ALLOW),
+    url_filter.Rule("example.com", "/en/", url_filter.BLOCK),
+    url_filter.Rule("www.example.com", "/en/", url_filter.ALLOW),
+    url_filter.Rule("net", "/es/", url_filter.BLOCK),
+    url_filter.Rule("net", "/fr/", url_filter.BLOCK),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host, path and verdict, by rule or, where no rule fits, by the trained trees."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.url_verdicts(pages, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document goes in byte-level training sequences of four permitted lengths."""
+    return packing.pack(table(spark, data_dir, "documents"), packing.byte_length(F.col("text")))

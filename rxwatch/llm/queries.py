@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxwatch.llm import packing, quality_rules, resharding, url_filter
+from rxwatch.llm import main_text, packing, quality_rules, resharding, url_filter
 from rxwatch.session import work_path
 
 
@@ -67,3 +67,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document goes in byte-level training sequences of four permitted lengths."""
     return packing.pack(table(spark, data_dir, "documents"), packing.byte_length(F.col("text")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.with_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))

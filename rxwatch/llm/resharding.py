@@ -27,7 +27,7 @@ def write_shards(docs: DataFrame, path: str) -> None:
     """Store ``docs`` (with a ``shard`` column) as a sharded table in the new folder ``path``."""
     block = F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int")
     (docs.withColumn("block", block).withColumn("part", F.floor(F.col("block") * PARTS / BLOCKS).cast("int"))
-     .repartition("shard", "part").write.partitionBy("shard", "part").parquet(path))
+     .repartitionByRange("shard", "part", "block").write.partitionBy("shard", "part").parquet(path))
 
 
 def cheapest_flow(supply: Sequence[int], room: Sequence[int],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxwatch.llm import main_text, packing, quality_rules, resharding, url_filter
+from rxwatch.llm import decontamination, main_text, ngram_join, packing, quality_rules, resharding, url_filter
 from rxwatch.session import work_path
 
 
@@ -72,3 +72,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.with_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and its edit distance."""
+    return decontamination.leaked_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and the smallest id among its near duplicates."""
+    return ngram_join.near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"))

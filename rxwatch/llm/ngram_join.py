@@ -43,10 +43,14 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 COUNTERS = 1 << 18
 CHUNK = 1 << 12
 SKETCH_LONGS = 8
+#: Sets from this size on have a second, wider sketch.
+WIDE_FROM, WIDE_LONGS = 256, 64
+#: A list of ids up to this length is sent to all tasks; a longer one is joined by a shuffle.
+MOST_SENT = 1_000_000
 MOST_MATCHES = 4
 #: Cost of checking a candidate, in list entries read.
 CHECK_COST = 8.0
-PROFILE = "doc_id long, set_id long, n int, matches int, sketch array<long>, prefix array<long>"
+PROFILE = "doc_id long, set_id long, n int, matches int, sketch array<long>, wide array<long>, prefix array<long>"
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -85,6 +89,13 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return out.reshape(-1)
 
 
+def parity_sketch(found: np.ndarray, longs: int) -> np.ndarray:
+    """One bit per cell: whether an odd number of members falls into it."""
+    cells = (found >> np.uint64(32)) % np.uint64(64 * longs)
+    parity = np.bincount(cells.astype(np.int64), minlength=64 * longs) & 1
+    return np.packbits(parity.astype(np.uint8)).view(np.int64)
+
+
 def profiles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """Per document: set hash, size, matches its prefix asks for, parity sketch and prefix."""
     usual = float(np.median(counts))
@@ -97,7 +108,7 @@ def profiles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 found = shingles(text.as_py())
                 n = len(found)
                 if not n:
-                    rows.append((None, 0, 0, [], []))
+                    rows.append((None, 0, 0, [], [], []))
                     continue
                 often = frequency[(found & np.uint64(COUNTERS - 1)).astype(np.int64)]
                 order = np.lexsort((found, often))
@@ -107,15 +118,14 @@ def profiles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 lists = reads[first - 1 + steps]
                 extra = lists - (first + steps)  # other documents in those lists
                 matches = int(np.argmin(first + steps + extra * (1 + CHECK_COST / (steps + 1)))) + 1
-                parity = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
                 rows.append((np.uint64(xxh64_intdigest(found.tobytes())).astype(np.int64), n, matches,
-                             np.packbits(parity.astype(np.uint8)).view(np.int64),
+                             parity_sketch(found, SKETCH_LONGS), parity_sketch(found, WIDE_LONGS) if n >= WIDE_FROM else [],
                              found[order[: first + matches - 1]].view(np.int64)))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            kinds = (pa.int64(), pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 3)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                names=["doc_id", "set_id", "n", "matches", "sketch", "prefix"])
+                names=["doc_id", "set_id", "n", "matches", "sketch", "wide", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, PROFILE)
 
@@ -123,9 +133,17 @@ def profiles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 def can_be_similar(a: str, b: str) -> Column:
     """Whether sizes and sketches of two sets allow the similarity: parities differ in no more cells than members."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differing = sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_LONGS))
-    return ((WHOLE * F.least(n_a, n_b) >= SHARE * F.greatest(n_a, n_b))
-            & ((WHOLE + SHARE) * differing <= (WHOLE - SHARE) * (n_a + n_b)))
+    allowed = lambda differing: (WHOLE + SHARE) * differing <= (WHOLE - SHARE) * (n_a + n_b)
+    narrow = sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_LONGS))
+    # Null where either set has no wide sketch, and nulls are not added up.
+    wide = F.aggregate(F.zip_with(f"{a}.wide", f"{b}.wide", lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0))),
+                       F.lit(0), lambda acc, x: acc + x)
+    return (WHOLE * F.least(n_a, n_b) >= SHARE * F.greatest(n_a, n_b)) & allowed(narrow) & allowed(wide)
+
+
+def rows_with(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``doc_id`` is in ``ids``."""
+    return df.join(F.broadcast(ids) if ids.count() <= MOST_SENT else ids, "doc_id", "left_semi")
 
 
 def true_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -140,8 +158,8 @@ def true_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                                              names=["id", "members"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    sets = texts.mapInArrow(members, "id long, members array<long>")
+    texts = rows_with(docs.select(F.col("doc_id").cast("long"), "text"), wanted)
+    sets = written(texts.mapInArrow(members, "id long, members array<long>"), "shingle-sets")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("of_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("members").alias("of_b")), "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -149,20 +167,18 @@ def true_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         WHOLE * F.col("shared") >= SHARE * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id, the smallest id reachable by links."""
-    spark = docs.sparkSession
+def written(df: DataFrame, name: str) -> DataFrame:
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-    def written(df: DataFrame, name: str) -> DataFrame:
-        path = work_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
 
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id, the smallest id reachable by links."""
     own = written(profiles(docs, shingle_counts(docs)), "shingle-profiles")
-    firsts = own.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = own.join(firsts, ["set_id", "doc_id"], "left_semi")
-    about = own.select("doc_id", "set_id", "n", "matches", "sketch").join(
-        firsts, ["set_id", "doc_id"], "left_semi").select("doc_id", "n", "matches", "sketch").distinct()
+    firsts = written(own.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "first-of-set")
+    sets = rows_with(own, firsts.select("doc_id"))
+    about = sets.select("doc_id", "n", "matches", "sketch", "wide").dropDuplicates(["doc_id"])
 
     # Lists of two documents or more, each with its first document.
     lists = sets.select("doc_id", "n", F.explode("prefix").alias("token"))

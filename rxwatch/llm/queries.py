@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxwatch.llm import decontamination, main_text, ngram_join, packing, quality_rules, resharding, url_filter
+from rxwatch.llm import decontamination, main_text, ngram_join, packing, quality_rules, repeated_spans, resharding, url_filter
 from rxwatch.session import work_path
 
 
@@ -82,3 +82,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of shingles and the smallest id among its near duplicates."""
     return ngram_join.near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without strings of 100 bytes that start earlier, and its hash."""
+    return repeated_spans.removal_report(table(spark, data_dir, "documents"))

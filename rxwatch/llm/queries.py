@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxwatch.llm import decontamination, main_text, ngram_join, packing, quality_rules, repeated_spans, resharding, url_filter
+from rxwatch.llm import decontamination, main_text, ngram_join, packing, quality_rules, repeated_spans, resharding, token_files, url_filter
 from rxwatch.session import work_path
 
 
@@ -87,3 +89,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left without strings of 100 bytes that start earlier, and its hash."""
     return repeated_spans.removal_report(table(spark, data_dir, "documents"))
+
+
+def token_file_digest(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Documents encoded into token files and read back: where each starts, its length and the checksum of its ids."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = work_path(spark, "token-files")
+    token_files.write_token_files(table(spark, data_dir, "documents"), path, tokenizer_file)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

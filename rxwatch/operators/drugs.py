@@ -52,8 +52,11 @@ def drug_ttests(train_facts: DataFrame, min_rows: int = 2) -> DataFrame:
     per_label = _named(train_facts).groupBy("drug_name", "is_fraud").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count(m).alias(f"c_{m}") for m in MEASURES],
-        *[F.avg(F.col(m).cast("double")).alias(f"mean_{m}") for m in MEASURES],
-        *[F.var_samp(F.col(m).cast("double")).alias(f"var_{m}") for m in MEASURES])
+        # Equal values have exactly their own mean and no variance; sums of doubles would round.
+        *[F.when(F.min(m) == F.max(m), F.min(m).cast("double")).otherwise(F.avg(F.col(m).cast("double")))
+          .alias(f"mean_{m}") for m in MEASURES],
+        *[F.when((F.min(m) == F.max(m)) & (F.count(m) > 1), 0.0).otherwise(F.var_samp(F.col(m).cast("double")))
+          .alias(f"var_{m}") for m in MEASURES])
     long = per_label.select(
         "drug_name", "is_fraud", "n",
         F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"c_{m}").alias("c"),
@@ -105,7 +108,7 @@ def drug_drilldown(significant: DataFrame, labeled_facts: DataFrame, n: int = 10
                     F.max(F.struct("drug_name", "measure")).alias("last"))
             .where(F.col("k") == n + 1)
             .select(F.col("last.drug_name").alias("drug_name")))
-    return labeled_facts.join(F.broadcast(pick), "drug_name", "left_semi")
+    return labeled_facts.join(F.broadcast(pick), "drug_name", "left_semi").select(*labeled_facts.columns)
 
 
 def first_drug_value(facts: DataFrame) -> DataFrame:

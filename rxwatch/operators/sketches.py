@@ -1,7 +1,7 @@
 """Approximate per-drug statistics from mergeable sketches.
 
 Quantiles use Spark's Greenwald-Khanna summary and distinct counts its
-HyperLogLog++; both merge map-side, so a drug holding a large share of the
+HyperLogLog sketch; both merge map-side, so a drug holding a large share of the
 lines is summarised in parallel rather than collected in one task.
 """
 
@@ -22,8 +22,8 @@ def approx_drug_cost_quantiles(prescriptions: DataFrame, accuracy: int = 10000)
                     F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")))
 
 
-def approx_prescribers_per_drug(prescriptions: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_prescribers_per_drug(prescriptions: DataFrame, precision: int = 14) -> DataFrame:
     """Exact line count and approximate distinct prescribers per drug."""
     return (prescriptions.where(F.col("drug_name").isNotNull())
             .groupBy("drug_name").agg(F.count(F.lit(1)).alias("n_rows"),
-                                      F.approx_count_distinct("npi", rsd).alias("prescribers")))
+                                      F.hll_sketch_estimate(F.hll_sketch_agg("npi", precision)).alias("prescribers")))

@@ -10,25 +10,36 @@ from rxwatch.plans import sql_fragments as sqlf
 from rxwatch.session import work_path
 from rxwatch.sources import tables
 from rxwatch.streaming import jobs, labels
+from rxwatch.streaming.storage import is_folder
+
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> dict[str, str | None]:
+    """Where a table's files arrive: its own folder or, for a table of one file, the folder that holds it."""
+    path = tables.table_path(data_dir, name)
+    if is_folder(spark, path):
+        return {"source_dir": path, "glob": None}
+    return {"source_dir": data_dir, "glob": f"{name}.parquet"}
 
 
 def payment_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = work_path(spark, "payment_totals_stream")
-    return jobs.payment_totals_stream(spark, data_dir, f"{run}/totals", f"{run}/checkpoint",
-                                      glob="payments.parquet")
+    return jobs.payment_totals_stream(spark, output_path=f"{run}/totals", checkpoint_path=f"{run}/checkpoint",
+                                      **stream_source(spark, data_dir, "payments"))
 
 
 def provider_payments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = work_path(spark, "provider_payments_stream")
-    profiles = chosen_profiles(inputs.prescriptions(spark, data_dir))
-    return jobs.provider_payments_stream(spark, data_dir, profiles, f"{run}/totals", f"{run}/checkpoint",
-                                         glob="payments.parquet")
+    # Written once, so that no micro-batch works the profiles out again.
+    chosen_profiles(inputs.prescriptions(spark, data_dir)).write.parquet(f"{run}/profiles")
+    return jobs.provider_payments_stream(spark, profiles=spark.read.parquet(f"{run}/profiles"),
+                                         output_path=f"{run}/totals", checkpoint_path=f"{run}/checkpoint",
+                                         **stream_source(spark, data_dir, "payments"))
 
 
 def provider_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = work_path(spark, "provider_stats_stream")
-    return jobs.provider_stats_stream(spark, data_dir, f"{run}/stats", f"{run}/checkpoint",
-                                      glob="prescriptions.parquet")
+    return jobs.provider_stats_stream(spark, output_path=f"{run}/stats", checkpoint_path=f"{run}/checkpoint",
+                                      **stream_source(spark, data_dir, "prescriptions"))
 
 
 def run_exclusion_label_upsert(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:

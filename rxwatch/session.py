@@ -2,8 +2,9 @@
 
 Jobs that write tables or cut lineage use the folder named by
 ``spark.checkpoint.dir``: on a cluster it is shared storage that survives the
-loss of an executor. Only when the setting is absent (a laptop, a test) is a
-private folder created and registered in its place.
+loss of an executor. Where the setting is absent, a local session gets a private
+folder in its place; on a cluster that folder would be on one machine only, so
+an error asks for the setting.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = tempfile.mkdtemp(prefix="rxwatch-work-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root

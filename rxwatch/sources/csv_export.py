@@ -1,6 +1,7 @@
 """CSV export of tables as a folder of part files with a header.
 
-Nulls are written as empty fields; fields holding commas, quotes or line
+Nulls are written as empty fields and empty text as a quoted empty field; spaces
+around a text are kept; fields holding commas, quotes or line
 breaks are quoted with doubled inner quotes; text such as NA stays text.
 Reading back binds columns by header name and restores declared types.
 """
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
-               "encoding": "UTF-8"}
+               "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: What a quoted empty field reads as before it becomes an empty text; no exported text holds it.
+EMPTY = "\ue000"
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
@@ -23,8 +26,9 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back, binding columns by name and casting to ``schema``."""
     raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
-           .option("multiLine", "true").csv(path))
+           .option("multiLine", "true").option("emptyValue", EMPTY).csv(path))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"export at {path} lacks columns {missing}")
-    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    text = lambda name: F.when(F.col(f"`{name}`") == EMPTY, "").otherwise(F.col(f"`{name}`"))
+    return raw.select(*[text(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -18,12 +18,17 @@ from rxwatch.schemas import MEASURES, NAME_KEYS, PAYMENT_COLUMNS, PRESCRIPTION_C
 from rxwatch.streaming.storage import batch_writer, read_latest
 
 
+#: Input bytes of a micro-batch.
+BATCH_BYTES = 16 * 1024**3
+
+
 def read_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet file stream over ``source_dir``, oldest files first."""
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream over ``source_dir``, oldest files first, in batches of ``BATCH_BYTES`` or of files."""
     sample = spark.read.parquet(f"{source_dir}/{glob}" if glob else source_dir)
     reader = (spark.readStream.schema(sample.schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+              .option(*(("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger
+                        else ("maxBytesPerTrigger", BATCH_BYTES))))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source_dir)
@@ -44,7 +49,7 @@ def _canonical_payments(stream: DataFrame) -> DataFrame:
 
 
 def payment_totals_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
-                          glob: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                          glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running payment totals and counts per exact (first, last, city, state)."""
     payments = _canonical_payments(read_stream(spark, source_dir, glob, max_files_per_trigger))
     totals = (keyed_payments(payments).groupBy(*NAME_KEYS)
@@ -64,7 +69,7 @@ def payment_totals_table(spark: SparkSession, output_path: str) -> DataFrame:
 
 def provider_payments_stream(spark: SparkSession, source_dir: str, profiles: DataFrame, output_path: str,
                              checkpoint_path: str, glob: str | None = None,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Running linked payment total and count per provider.
 
     Each batch of payments is joined to the static provider profiles on the
@@ -88,7 +93,7 @@ def provider_payments_table(spark: SparkSession, output_path: str, profiles: Dat
 
 
 def provider_stats_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
-                          glob: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                          glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running sum, non-null count and max of each measure per provider."""
     lines = read_stream(spark, source_dir, glob, max_files_per_trigger)
     lines = lines.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in PRESCRIPTION_COLUMNS.items()

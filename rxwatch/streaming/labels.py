@@ -1,14 +1,13 @@
 """A provider label table kept current by merging exclusion rows in monthly batches.
 
-The table starts with every prescribing provider at label 0. A batch holds
-exclusion rows of one or more calendar months (by exclusion date); merging it
-upserts by npi: listed providers get label 1, the earliest exclusion date seen
-and the number of rows seen. Months already merged are skipped, so replaying a
-batch changes nothing, and because the merge only takes minimums and sums of
-distinct months, the final table does not depend on batch order. Every merge
-writes a new version folder holding both the labels and the ledger of merged
-months; a version counts once its ledger is written, which makes a merge
-atomic for readers and safe to retry.
+The table has every prescribing provider, at label 0 until an exclusion is
+merged; providers new to the prescriptions join on every run. A batch holds all
+exclusion rows of one or more calendar months (by exclusion date). The ledger
+keeps what each month contributes to each provider: a month merged again
+replaces its contribution, so a replay changes nothing, late rows count, and the
+final table does not depend on batch order. Every change writes a new version
+folder with labels and ledger; a version counts once its ledger is written, which
+makes a merge atomic for readers and safe to retry.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rxwatch.streaming.storage import child_names, path_exists
 
-LABEL_SCHEMA = "npi bigint, is_fraud int, first_exclusion_date timestamp, exclusion_rows bigint"
+LEDGER_SCHEMA = "month string, npi bigint, first_date timestamp, n bigint"
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
@@ -48,16 +47,28 @@ def last_merged_month(spark: SparkSession, table_dir: str):
     return read_ledger(spark, table_dir).agg(F.max("month")).first()[0]
 
 
+def _write_version(spark: SparkSession, table_dir: str, version: int, providers: DataFrame, ledger: DataFrame) -> int:
+    """Write the ledger's contributions, summed up per provider, as a new version."""
+    listed = ledger.groupBy("npi").agg(F.min("first_date").alias("first_exclusion_date"), F.sum("n").alias("n"))
+    labels = providers.join(listed, "npi", "left").select(
+        "npi", F.col("n").isNotNull().cast("int").alias("is_fraud"), "first_exclusion_date",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("exclusion_rows"))
+    labels.write.mode("overwrite").parquet(f"{table_dir}/v={version}/labels")
+    ledger.write.mode("overwrite").parquet(f"{table_dir}/v={version}/ledger")
+    return version
+
+
 def initialize(spark: SparkSession, prescriptions: DataFrame, table_dir: str) -> None:
-    """Version 0: every distinct prescribing npi with label 0 and an empty ledger."""
-    if current_version(spark, table_dir) is not None:
+    """Create the table, or add the prescribing providers that it lacks."""
+    providers = prescriptions.select("npi").distinct()
+    v = current_version(spark, table_dir)
+    if v is None:
+        _write_version(spark, table_dir, 0, providers, spark.createDataFrame([], LEDGER_SCHEMA))
         return
-    labels = prescriptions.select("npi").distinct().select(
-        "npi", F.lit(0).cast("int").alias("is_fraud"),
-        F.lit(None).cast("timestamp").alias("first_exclusion_date"),
-        F.lit(0).cast("bigint").alias("exclusion_rows"))
-    labels.write.mode("overwrite").parquet(f"{table_dir}/v=0/labels")
-    spark.createDataFrame([], "month string").write.mode("overwrite").parquet(f"{table_dir}/v=0/ledger")
+    known = read_labels(spark, table_dir).select("npi")
+    new = providers.join(known, "npi", "left_anti")
+    if not new.isEmpty():
+        _write_version(spark, table_dir, v + 1, known.unionByName(new), read_ledger(spark, table_dir))
 
 
 def monthly_batches(exclusions_source: DataFrame) -> DataFrame:
@@ -68,31 +79,19 @@ def monthly_batches(exclusions_source: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> int:
-    """Upsert a batch (npi, excl_date, month) into the label table; returns the new version.
+    """Merge the whole months of a batch (npi, excl_date, month); returns the current version.
 
-    Rows of months already in the ledger are dropped first; ids that are not
-    in the table are ignored. A batch with nothing new writes no version.
+    Ids that are not in the table wait in the ledger until the provider joins. A
+    batch that changes nothing writes no version.
     """
     v = current_version(spark, table_dir)
     if v is None:
         raise ValueError(f"label table at {table_dir} is not initialised")
-    ledger = spark.read.parquet(f"{table_dir}/v={v}/ledger")
-    pending = batch.join(ledger, "month", "left_anti")
-    months = [r["month"] for r in pending.select("month").distinct().collect()]
-    if not months:
+    ledger = read_ledger(spark, table_dir)
+    merged = batch.groupBy("month", "npi").agg(F.min("excl_date").alias("first_date"), F.count(F.lit(1)).alias("n"))
+    months = merged.select("month").distinct()
+    before = ledger.join(months, "month", "left_semi")
+    if merged.exceptAll(before).isEmpty() and before.exceptAll(merged).isEmpty():
         return v
-    per_npi = pending.groupBy("npi").agg(F.min("excl_date").alias("_first"),
-                                         F.count(F.lit(1)).alias("_rows"))
-    labels = spark.read.parquet(f"{table_dir}/v={v}/labels")
-    hit = F.col("_rows").isNotNull()
-    merged = labels.join(per_npi, "npi", "left").select(
-        "npi",
-        F.when(hit, F.lit(1)).otherwise(F.col("is_fraud")).cast("int").alias("is_fraud"),
-        F.when(hit, F.least(F.coalesce(F.col("first_exclusion_date"), F.col("_first")), F.col("_first")))
-        .otherwise(F.col("first_exclusion_date")).alias("first_exclusion_date"),
-        (F.col("exclusion_rows") + F.coalesce(F.col("_rows"), F.lit(0))).cast("bigint").alias("exclusion_rows"))
-    new_v = v + 1
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={new_v}/labels")
-    new_ledger = ledger.unionByName(spark.createDataFrame([(m,) for m in months], "month string"))
-    new_ledger.write.mode("overwrite").parquet(f"{table_dir}/v={new_v}/ledger")
-    return new_v
+    return _write_version(spark, table_dir, v + 1, read_labels(spark, table_dir).select("npi"),
+                          ledger.join(months, "month", "left_anti").unionByName(merged))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows
+from tests.support import assert_same_rows
 from tests.test_reference_sql import CASES
 
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")

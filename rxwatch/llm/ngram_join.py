@@ -9,10 +9,11 @@ shingles, a longer prefix that must match more often costs fewer comparisons.
 Links are found without writing out all pairs of a group of copies:
 
 1. Documents with equal sets become one (the smallest id).
-2. In every shingle's list, each document is compared with the first one only.
+2. In every shingle's list, each document is compared with one only: the one with
+   the largest share of frequent shingles, which is the least edited of many near copies.
 3. Lists whose documents those links have not joined yet are compared pair by
    pair, but only across components, and only pairs that share enough prefix
-   tokens and whose 512-bit parity sketches allow the similarity.
+   tokens and whose parity sketches allow the similarity.
 
 Sketches and prefixes only rule out pairs that cannot be similar; every link
 rests on the exact overlap of the two sets, so components are exact.
@@ -50,7 +51,7 @@ MOST_SENT = 1_000_000
 MOST_MATCHES = 4
 #: Cost of checking a candidate, in list entries read.
 CHECK_COST = 8.0
-PROFILE = "doc_id long, set_id long, n int, matches int, sketch array<long>, wide array<long>, prefix array<long>"
+PROFILE = "doc_id long, set_id long, n int, central int, matches int, sketch array<long>, wide array<long>, prefix array<long>"
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -97,7 +98,7 @@ def parity_sketch(found: np.ndarray, longs: int) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Per document: set hash, size, matches its prefix asks for, parity sketch and prefix."""
+    """Per document: set hash, size, frequent shingles in a thousand, matches its prefix asks for, parity sketches and prefix."""
     usual = float(np.median(counts))
     frequency = np.maximum(1, counts - usual - 4 * usual**0.5).astype(np.float64)
 
@@ -108,7 +109,7 @@ def profiles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 found = shingles(text.as_py())
                 n = len(found)
                 if not n:
-                    rows.append((None, 0, 0, [], [], []))
+                    rows.append((None, 0, 0, 0, [], [], []))
                     continue
                 often = frequency[(found & np.uint64(COUNTERS - 1)).astype(np.int64)]
                 order = np.lexsort((found, often))
@@ -118,27 +119,45 @@ def profiles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 lists = reads[first - 1 + steps]
                 extra = lists - (first + steps)  # other documents in those lists
                 matches = int(np.argmin(first + steps + extra * (1 + CHECK_COST / (steps + 1)))) + 1
-                rows.append((np.uint64(xxh64_intdigest(found.tobytes())).astype(np.int64), n, matches,
+                rows.append((np.uint64(xxh64_intdigest(found.tobytes())).astype(np.int64), n, int(1000 * np.mean(often > 1)), matches,
                              parity_sketch(found, SKETCH_LONGS), parity_sketch(found, WIDE_LONGS) if n >= WIDE_FROM else [],
                              found[order[: first + matches - 1]].view(np.int64)))
-            columns = list(zip(*rows, strict=True)) or [[]] * 6
-            kinds = (pa.int64(), pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 3)
+            columns = list(zip(*rows, strict=True)) or [[]] * 7
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 3)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                names=["doc_id", "set_id", "n", "matches", "sketch", "wide", "prefix"])
+                names=["doc_id", "set_id", "n", "central", "matches", "sketch", "wide", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, PROFILE)
 
 
+def sizes_fit(n_a: Column, n_b: Column) -> Column:
+    return WHOLE * F.least(n_a, n_b) >= SHARE * F.greatest(n_a, n_b)
+
+
+def few_enough(differing: Column, n_a: Column, n_b: Column) -> Column:
+    """Whether sets of these sizes can be similar when they differ in at least ``differing`` members."""
+    return (WHOLE + SHARE) * differing <= (WHOLE - SHARE) * (n_a + n_b)
+
+
+def differing_cells(a: Column, b: Column) -> Column:
+    """Cells in which two parity sketches differ; one of twice the width is folded first."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    half = lambda s: (F.size(s) / 2).cast("int")
+    folded = lambda s: F.zip_with(F.slice(s, F.lit(1), half(s)), F.slice(s, half(s) + 1, half(s)), xor)
+    narrow = lambda s, other: F.when(F.size(s) > F.size(other), folded(s)).otherwise(s)
+    return F.aggregate(F.zip_with(narrow(a, b), narrow(b, a), xor), F.lit(0), lambda total, x: total + F.bit_count(x))
+
+
 def can_be_similar(a: str, b: str) -> Column:
     """Whether sizes and sketches of two sets allow the similarity: parities differ in no more cells than members."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    allowed = lambda differing: (WHOLE + SHARE) * differing <= (WHOLE - SHARE) * (n_a + n_b)
+    allowed = lambda differing: few_enough(differing, n_a, n_b)
     narrow = sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_LONGS))
     # Null where either set has no wide sketch, and nulls are not added up.
     wide = F.aggregate(F.zip_with(f"{a}.wide", f"{b}.wide", lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0))),
                        F.lit(0), lambda acc, x: acc + x)
-    return (WHOLE * F.least(n_a, n_b) >= SHARE * F.greatest(n_a, n_b)) & allowed(narrow) & allowed(wide)
+    return sizes_fit(n_a, n_b) & allowed(narrow) & allowed(wide)
 
 
 def rows_with(df: DataFrame, ids: DataFrame) -> DataFrame:
@@ -147,20 +166,28 @@ def rows_with(df: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def true_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets overlap enough, by their exact overlap."""
+    """The pairs (a, b) whose sets overlap enough, by their exact overlap.
+
+    Sketches of one to two cells per member go first: they tell texts of any length
+    apart and are a small part of the sets, which only travel for pairs still open.
+    """
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t.as_py()) for t in batch.column("text")]
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             flat = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, flat)],
-                                             names=["id", "members"])
+            cells = pa.array([parity_sketch(s, 1 << max(0, len(s) - 1 >> 5).bit_length()) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends), pa.int32()), cells,
+                                              pa.ListArray.from_arrays(ends, flat)], names=["id", "n", "cells", "members"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = rows_with(docs.select(F.col("doc_id").cast("long"), "text"), wanted)
-    sets = written(texts.mapInArrow(members, "id long, members array<long>"), "shingle-sets")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("of_a")), "a")
+    sets = written(texts.mapInArrow(members, "id long, n int, cells array<long>, members array<long>"), "shingle-sets")
+    x, y = (sets.select(F.col("id").alias(side), F.struct("n", "cells").alias(f"of_{side}")) for side in "ab")
+    still = pairs.join(x, "a").join(y, "b").filter(
+        few_enough(differing_cells(F.col("of_a.cells"), F.col("of_b.cells")), F.col("of_a.n"), F.col("of_b.n"))).select("a", "b")
+    both = (still.join(sets.select(F.col("id").alias("a"), F.col("members").alias("of_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("members").alias("of_b")), "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.withColumn("shared", shared).filter(
@@ -181,15 +208,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     about = sets.select("doc_id", "n", "matches", "sketch", "wide").dropDuplicates(["doc_id"])
 
     # Lists of two documents or more, each with its first document.
-    lists = sets.select("doc_id", "n", F.explode("prefix").alias("token"))
-    by_size = Window.partitionBy("token").orderBy("n", "doc_id")
+    lists = sets.select("doc_id", "n", "central", F.explode("prefix").alias("token"))
+    central_first = Window.partitionBy("token").orderBy(F.desc("central"), "n", "doc_id")
     entries = lists.select(
-        "token", "doc_id", F.first("doc_id").over(by_size.rowsBetween(Window.unboundedPreceding, 0)).alias("head"),
-        F.lag("doc_id").over(by_size).alias("before"))
-    followers = written(entries.filter("before IS NOT NULL AND doc_id != head").select("token", "doc_id", "head"), "shingle-lists")
+        "token", "doc_id", "n", F.first(F.struct("doc_id", "n")).over(central_first.rowsBetween(Window.unboundedPreceding, 0)).alias("head"),
+        F.lag("doc_id").over(central_first).alias("before"))
+    followers = written(entries.filter("before IS NOT NULL AND doc_id != head.doc_id").select(
+        "token", "doc_id", F.col("head.doc_id").alias("head"), sizes_fit(F.col("n"), F.col("head.n")).alias("fits")), "shingle-lists")
     with_sets = lambda pairs: (pairs.join(about.alias("x"), F.col("a") == F.col("x.doc_id"))
                                .join(about.alias("y"), F.col("b") == F.col("y.doc_id")))
-    starts = with_sets(followers.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct())
+    starts = with_sets(followers.filter("fits").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = written(true_links(written(starts.filter(can_be_similar("x", "y")).select("a", "b"), "first-pairs"), docs), "first-links")
 
     # What these links leave apart within a list; pairs with its first document are settled.

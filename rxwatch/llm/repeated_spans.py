@@ -7,7 +7,9 @@ Every such string contains an anchor, its least hashed ``GRAM``-byte piece, and
 equal strings have equal anchors. So only stretches around anchors that occur
 twice can repeat, and these meet by anchor:
 
-1. Equal stretches are one; all but the first are repeats from end to end.
+1. Equal stretches are one; all but the first are repeats from end to end. Those
+   repeated within a batch of documents are settled there, so a passage that very many
+   documents share sends one stretch per batch to its anchor.
 2. Different stretches with one anchor go to shards of bounded size. Each shard
    sorts its suffixes by Larsson-Sadakane refinement: ranks of 8 bytes are paired
    to 16, 32, 64 and ``LENGTH`` bytes, and only suffixes still tied are sorted again.
@@ -85,17 +87,43 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def copies_within(doc_id: np.ndarray, anchor: np.ndarray, content: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which stretches equal an earlier one; all are in ascending order of document and start."""
+    order = np.argsort(content, kind="stable")
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (content[order[1:]] != content[order[:-1]]) | (anchor[order[1:]] != anchor[order[:-1]])
+    first = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
+    out = np.zeros(len(order), bool)
+    # A repeated row of a document is not a copy of itself.
+    out[order] = (doc_id[order] != doc_id[first]) | (start[order] != start[first])
+    return out
+
+
 def all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of each document; neighbours that repeat others of the batch become one row marked ``copied``."""
     for batch in batches:
-        rows = [stretches(as_bytes(t.as_py())) for t in batch.column("text")]
-        ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), [len(r[0]) for r in rows])
-        anchor, content, start, run = (np.concatenate(c) for c in zip(*rows, strict=True)) if rows else (np.zeros(0),) * 4
+        if not batch.num_rows:
+            continue
+        docs = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+        by_id = np.argsort(docs, kind="stable")
+        rows = [stretches(as_bytes(batch.column("text")[int(k)].as_py())) for k in by_id]
+        row = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
+        anchor, content, start, run = (np.concatenate(c) for c in zip(*rows, strict=True))
+        ids = docs[by_id][row]
+        copied = copies_within(ids, anchor, content, start)
+        joins = copied[1:] & copied[:-1] & (row[1:] == row[:-1])
+        heads = np.flatnonzero(np.concatenate([[True], ~joins])[: len(row)])
+        if len(heads):
+            run = np.add.reduceat(run, heads)
+        ids, anchor, content, start, copied = (c[heads] for c in (ids, anchor, content, start, copied))
+        # Nothing has to meet a settled copy, so its place serves as its key and spreads the copies evenly.
+        anchor = np.where(copied, (ids.astype(np.uint64) * np.uint64(BASE)) ^ start.astype(np.uint64), anchor)
         for k in range(0, len(ids), 100_000):
             cut = slice(k, k + 100_000)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[cut].astype(np.int64)), pa.array(anchor[cut].view(np.int64)), pa.array(content[cut].view(np.int64)),
-                 pa.array(start[cut].astype(np.int64)), pa.array(run[cut].astype(np.int32))],
-                names=["doc_id", "anchor", "content", "start", "run"])
+                [pa.array(ids[cut]), pa.array(anchor[cut].view(np.int64)), pa.array(content[cut].view(np.int64)),
+                 pa.array(start[cut].astype(np.int64)), pa.array(run[cut].astype(np.int32)), pa.array(copied[cut])],
+                names=["doc_id", "anchor", "content", "start", "run", "copied"])
 
 
 def string_classes(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,15 +203,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(path)
 
     known = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    runs = known.mapInArrow(all_stretches, "doc_id long, anchor long, content long, start long, run int")
+    runs = known.mapInArrow(all_stretches, "doc_id long, anchor long, content long, start long, run int, copied boolean")
     order = ["content", "doc_id", "start"]
     by_anchor, by_content = Window.partitionBy("anchor").orderBy(*order), Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
     so_far = by_content.rowsBetween(Window.unboundedPreceding, 0)
     shared = written(
         runs.withColumns({"near": F.coalesce(F.lag("run").over(by_anchor), F.lead("run").over(by_anchor)),
-                          "first": F.first(F.struct("doc_id", "start")).over(so_far), "nth": F.row_number().over(by_content)})
-        .filter("near IS NOT NULL").select("doc_id", "anchor", "start", "run", "nth",
-                                           (F.col("first") != F.struct("doc_id", "start")).alias("copy")), "shared-stretches")
+                          "first": F.first(F.struct("doc_id", "start")).over(so_far), "nth": F.when(F.col("copied"), 0).otherwise(F.row_number().over(by_content))})
+        .filter("near IS NOT NULL OR copied").select("doc_id", "anchor", "start", "run", "nth",
+                                           (F.col("copied") | (F.col("first") != F.struct("doc_id", "start"))).alias("copy")), "shared-stretches")
     copies = shared.filter("copy").select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("run") + LENGTH - 1).alias("high"))
 
     several = shared.filter("nth = 1").groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches")).filter("stretches > 1")

@@ -89,6 +89,12 @@ def test_repeated_strings_match_a_plain_scan(docs, none, stretches, monkeypatch)
     assert repeated_spans.removal_report(none).count() == 0
 
 
+def test_copies_within_a_batch_spare_the_first_and_repeated_rows():
+    ids, start = np.array([1, 1, 1, 2, 3]), np.array([0, 0, 50, 0, 0])
+    content = np.array([7, 7, 7, 7, 8], np.uint64)
+    assert repeated_spans.copies_within(ids, content, content, start).tolist() == [False, False, True, True, False]
+
+
 def test_quality_counts_and_verdicts(docs, none, spark):
     for r in quality_rules.measured(docs).collect():
         words = WORD.findall(r["text"] or "")

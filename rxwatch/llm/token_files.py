@@ -12,50 +12,79 @@ without an id come first; repeated ids are stored as often as they occur.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-BLOCK = 128
+BLOCK = 256
 PERCENTILE = 0.9
 PAGE_TOKENS = 1 << 16
 END = 0
 CACHED_WORDS = 1_000_000
+#: Texts split into words at once, and words encoded at once.
+TEXTS, WORDS = 1024, 512
 PAGE = "part int, page int, doc_ids array<long>, doc_tokens array<long>, first_token long, n_tokens long, blocks binary, block_starts binary"
-#: White space that can join a neighbouring space in one token.
-OTHER_SPACE = re.compile(r"[^\S \n]")
+#: A space before anything but white space always starts a token.
+TOKEN_START = r" ([^\s\v\x{85}\pZ])"
 
 
 class Encoder:
-    """A byte-level BPE tokenizer that encodes each word with the space before it once."""
+    """A byte-level BPE tokenizer that encodes each word, with the space before it, once."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = ["\0", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, token_id in self.tokenizer.get_vocab().items():
+            self.token_bytes[token_id] = len(token)
         self.known: dict[str, bytes] = {}
 
-    def splits(self, text: str) -> bool:
-        """Whether cutting before each space leaves the tokens as they are."""
-        return not ("  " in text or "\n \n" in text or "\0" in text or OTHER_SPACE.search(text)
-                    or any(s in text for s in self.special))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode_each(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words. Plain ones go in long runs, cut afterwards by the bytes that each token stands for."""
+        plain = [w for w in words if w.split() == [w[1:]]]
+        other = list(set(words).difference(plain))
+        self.known.update(zip(other, self.encode_each(other), strict=True))
+        runs = [plain[k : k + WORDS] for k in range(0, len(plain), WORDS)]
+        for run, tokens in zip(runs, self.encode_each(["".join(r) for r in runs]), strict=True):
+            ends = np.cumsum(self.token_bytes[np.frombuffer(tokens, "<u4")])
+            stops = 4 * (np.searchsorted(ends, np.cumsum([len(w.encode()) for w in run])) + 1)
+            self.known.update(zip(run, (tokens[a:b] for a, b in pairwise([0, *stops.tolist()])), strict=True))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
-        words = [t.replace(" ", "\0 ").split("\0") if self.splits(t) else [t] for t in texts]
-        new = list(set(chain.from_iterable(words)) - self.known.keys())
-        if len(self.known) > CACHED_WORDS:
-            self.known, new = {}, list(set(chain.from_iterable(words)))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        texts = texts.cast(pa.large_string()).fill_null("")
+        whole = np.zeros(len(texts), bool)
+        for part in self.whole:
+            whole |= np.asarray(pc.match_substring(texts, part))
+        out = np.empty(len(texts), object)
+        if whole.any():
+            out[whole] = self.encode_each(texts.filter(pa.array(whole)).to_pylist())
+        if not whole.all():
+            marked = pc.replace_substring_regex(texts.filter(pa.array(~whole)), TOKEN_START, "\0 \\1")
+            words = pc.split_pattern(marked, "\0")
+            coded = words.flatten().dictionary_encode()
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            self.learn([w for w in distinct if w not in self.known])
+            tokens = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices)
+            _, starts, data = tokens.buffers()
+            ends = np.frombuffer(starts, np.int64)[np.asarray(words.offsets)].tolist()
+            data = memoryview(data)
+            out[~whole] = [bytes(data[a:b]) for a, b in pairwise(ends)]
+        return out.tolist()
 
 
 ENCODERS: dict[int, Encoder] = {}
@@ -79,17 +108,19 @@ def pack_blocks(ids: np.ndarray) -> tuple[bytes, bytes]:
     """
     if not len(ids):
         return b"", b""
-    rows = np.concatenate([ids, np.repeat(ids[-1:], -len(ids) % BLOCK)]).reshape(-1, BLOCK).astype(np.int64)
+    rows = np.concatenate([ids, np.repeat(ids[-1:], -len(ids) % BLOCK)]).reshape(-1, BLOCK)
     least = rows.min(axis=1)
     over = rows - least[:, None]
-    bits = np.ceil(np.log2(over + 1)).astype(np.int64)
-    width = np.sort(bits, axis=1)[:, int(PERCENTILE * BLOCK)]
+    bits = np.ceil(np.log2(over + 1.0)).astype(np.uint8)
+    rank = int(PERCENTILE * BLOCK)
+    width = np.partition(bits, rank, axis=1)[:, rank]
     patched = bits > width[:, None]
     packed: list[bytes] = [b""] * len(rows)
     for w in np.unique(width):
         at = np.flatnonzero(width == w)
-        flags = (np.where(patched[at], 0, over[at])[:, :, None] >> np.arange(w) & 1).astype(np.uint8)
-        for k, line in zip(at, np.packbits(flags.reshape(len(at), BLOCK * w), axis=1), strict=True):
+        offsets = np.where(patched[at], 0, over[at]).astype(">u4")
+        flags = np.unpackbits(offsets.view(np.uint8), axis=1).reshape(len(at), BLOCK, 32)[:, :, 32 - int(w) :]
+        for k, line in zip(at, np.packbits(flags.reshape(len(at), -1), axis=1), strict=True):
             packed[k] = line.tobytes()
     out = []
     for k, body in enumerate(packed):
@@ -109,8 +140,9 @@ def unpack_blocks(blocks: bytes, block_starts: bytes, n: int) -> np.ndarray:
     for w in np.unique(width):
         at = np.flatnonzero(width == w)
         lines = data[(starts[at] + 6)[:, None] + np.arange(BLOCK // 8 * w)]
-        flags = np.unpackbits(lines, axis=1).reshape(len(at), BLOCK, w).astype(np.int64)
-        out[at] = (flags << np.arange(w)).sum(axis=2)
+        flags = np.zeros((len(at), BLOCK, 32), np.uint8)
+        flags[:, :, 32 - int(w) :] = np.unpackbits(lines, axis=1).reshape(len(at), BLOCK, w)
+        out[at] = np.packbits(flags.reshape(len(at), -1), axis=1).view(">u4")
     for k in np.flatnonzero(patches):
         low, count = int(starts[k] + 6 + BLOCK // 8 * width[k]), int(patches[k])
         out[k][data[low : low + count]] = np.frombuffer(blocks, "<u4", count, low + count)
@@ -138,10 +170,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
 
         end = END.to_bytes(4, "little")
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                cut = batch.slice(low, 256)
-                texts = [t or "" for t in cut.column("text").to_pylist()]
-                for doc_id, tokens in zip(cut.column("doc_id").to_pylist(), encode(texts), strict=True):
+            for low in range(0, batch.num_rows, TEXTS):
+                cut = batch.slice(low, TEXTS)
+                for doc_id, tokens in zip(cut.column("doc_id").to_pylist(), encode(cut.column("text")), strict=True):
                     held.append((doc_id, tokens + end))
                     size += len(tokens) // 4 + 1
                     if size >= PAGE_TOKENS:

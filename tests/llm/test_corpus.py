@@ -13,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -199,3 +200,13 @@ def test_page_text_is_the_article(spark):
     found = {r["page_id"]: (r["text"], r["n_chars"]) for r in main_text.with_main_text(rows).collect()}
     text = "Head One two & three, four. Five six."
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: (text, len(text))}
+
+
+def test_words_encoded_once_give_the_tokens_of_whole_texts():
+    """Texts of random white space, letters and marks, made up for the test."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    r = random.Random(7)
+    texts = ["", " ", "x\0y z", "a <|endoftext|> b", "don't  stop ' s"]
+    texts += ["".join(r.choice(" \n\t ab1.'  \x85é😀s") for _ in range(r.randint(1, 30))) for _ in range(5000)]
+    assert encoder.encode(pa.array(texts)) == encoder.encode_each(texts)

@@ -32,8 +32,9 @@ CACHED_WORDS = 1_000_000
 #: Texts split into words at once, and words encoded at once.
 TEXTS, WORDS = 1024, 512
 PAGE = "part int, page int, doc_ids array<long>, doc_tokens array<long>, first_token long, n_tokens long, blocks binary, block_starts binary"
-#: A space before anything but white space always starts a token.
+#: A space before anything but white space always starts a token. In most texts each space is one.
 TOKEN_START = r" ([^\s\v\x{85}\pZ])"
+WIDE_SPACE = r" [\s\v\x{85}\pZ]"
 
 
 class Encoder:
@@ -72,7 +73,12 @@ class Encoder:
         if whole.any():
             out[whole] = self.encode_each(texts.filter(pa.array(whole)).to_pylist())
         if not whole.all():
-            marked = pc.replace_substring_regex(texts.filter(pa.array(~whole)), TOKEN_START, "\0 \\1")
+            rest = texts.filter(pa.array(~whole))
+            wide = pc.match_substring_regex(rest, WIDE_SPACE)
+            marked = pc.replace_substring(rest, " ", "\0 ")
+            if pc.any(wide).as_py():
+                marked = pc.replace_with_mask(
+                    marked, wide, pc.replace_substring_regex(rest.filter(wide), TOKEN_START, "\0 \\1"))
             words = pc.split_pattern(marked, "\0")
             coded = words.flatten().dictionary_encode()
             distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()

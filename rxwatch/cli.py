@@ -7,7 +7,8 @@
     python -m rxwatch.cli payment-totals-stream --input SOURCE_DIR --output DIR
 
 DATA_DIR holds prescriptions.parquet, payments.parquet, exclusions.parquet and
-provider_summary.parquet. Outputs are overwritten, never appended, on a rerun;
+provider_summary.parquet; labeled-providers also takes them as CSV files or folders
+(prescriptions.csv and so on) with ``--format csv``. Outputs are overwritten, never appended, on a rerun;
 the stream and label jobs resume from their own state instead.
 """
 
@@ -26,11 +27,15 @@ def main(argv=None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--normalize-keys", action="store_true",
                         help="upper-case payment name keys on both sides before matching")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet",
+                        help="format of the source tables of labeled-providers")
     args = parser.parse_args(argv)
+    if args.format != "parquet" and args.job != "labeled-providers":
+        parser.error("only labeled-providers reads other formats than parquet")
     spark = build_session()
     if args.job == "labeled-providers":
         from rxwatch.plans.providers import build_labeled_providers
-        build_labeled_providers(spark, args.input, args.output, normalize_keys=args.normalize_keys)
+        build_labeled_providers(spark, args.input, args.output, normalize_keys=args.normalize_keys, fmt=args.format)
     elif args.job == "exclusion-risk-models":
         from rxwatch.plans.models import run_exclusion_risk_models
         run_exclusion_risk_models(spark, args.input, args.output).show(truncate=False)

@@ -2,23 +2,27 @@
 
 Payments carry no provider id, so they reach providers only through the four
 keys first name, last name, city and state. Totals are aggregated before any
-join (one row per key), so the join is many-to-one: a name shared by many
-providers (a skewed key) streams through the sort-merge join and is split by
-adaptive skew handling, and every namesake receives the whole total.
+join (one row per key), so the join is many-to-one and every namesake receives
+the whole total.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxwatch.schemas import NAME_KEYS
 
 
+def has_name_keys() -> Column:
+    """Whether a row has all four keys."""
+    return (F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
+            & F.col("city").isNotNull() & F.col("state").isNotNull())
+
+
 def keyed_payments(payments: DataFrame, normalize_keys: bool = False) -> DataFrame:
     """Payments whose four keys are all present; optionally upper-cased (white space kept)."""
-    keyed = payments.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
-                           & F.col("city").isNotNull() & F.col("state").isNotNull())
+    keyed = payments.where(has_name_keys())
     if normalize_keys:
         keyed = keyed.select(*[F.upper(k).alias(k) for k in NAME_KEYS], "total_payment")
     return keyed
@@ -64,8 +68,7 @@ def ranked_payments(totals: DataFrame, n: int = 100) -> DataFrame:
 
 def namesake_collisions(profiles: DataFrame, totals: DataFrame) -> DataFrame:
     """Profile keys shared by two or more providers, with the exact-key payment total."""
-    shared = (profiles.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
-                             & F.col("city").isNotNull() & F.col("state").isNotNull())
+    shared = (profiles.where(has_name_keys())
               .groupBy(*NAME_KEYS).agg(F.count(F.lit(1)).alias("n_providers"))
               .where(F.col("n_providers") >= 2))
     return (shared.join(totals.select(*NAME_KEYS, "total_payment_sum"), list(NAME_KEYS), "left")
@@ -79,8 +82,7 @@ def payment_match_report(profiles: DataFrame, payments: DataFrame) -> DataFrame:
     the upper-cased keys are grouped from those groups, and both levels meet
     in one final aggregation.
     """
-    keyed = (F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
-             & F.col("city").isNotNull() & F.col("state").isNotNull())
+    keyed = has_name_keys()
     exact = (payments.groupBy(*NAME_KEYS)
              .agg(F.count(F.lit(1)).alias("n"), F.sum("total_payment").alias("amount"))
              .withColumn("keyed", keyed))

@@ -1,24 +1,40 @@
-"""Typed access to the four source tables of a data folder."""
+"""Typed access to the source tables of a data folder.
+
+A folder holds every table as ``<name>.parquet``, or as ``<name>.csv`` when ``fmt`` is ``csv``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxwatch import schemas
 from rxwatch.session import ensure_checkpoint_dir
 from rxwatch.sources import tables
 
 
-def prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def prescriptions(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return tables.read_prescriptions(spark, tables.table_path(data_dir, "prescriptions"))
+    return tables.read_prescriptions(spark, tables.table_path(data_dir, "prescriptions", fmt), fmt)
+
+
+def payments(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return tables.read_payments(spark, tables.table_path(data_dir, "payments", fmt), fmt)
+
+
+def payments_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with the nature of each."""
+    source = tables.load_source(spark, tables.table_path(data_dir, "payments"))
+    return tables.bind_columns(source, schemas.PAYMENTS_BY_NATURE, "payments")
 
 
-def payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_payments(spark, tables.table_path(data_dir, "payments"))
+def exclusions(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return tables.read_exclusions(spark, tables.table_path(data_dir, "exclusions", fmt), fmt)
 
 
-def exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_exclusions(spark, tables.table_path(data_dir, "exclusions"))
+def exclusion_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exclusion rows with names and dates."""
+    source = tables.load_source(spark, tables.table_path(data_dir, "exclusions"))
+    return tables.bind_columns(source, schemas.EXCLUSION_DETAILS, "exclusions")
 
 
 def provider_summary(spark: SparkSession, data_dir: str) -> DataFrame:

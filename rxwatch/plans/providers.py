@@ -91,11 +91,11 @@ def repeated_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_labeled_providers(spark: SparkSession, data_dir: str, output_path: str,
-                            normalize_keys: bool = False) -> DataFrame:
-    """Compute the labeled provider table, overwrite ``output_path`` with it, read it back."""
-    table = label_ops.labeled_providers(inputs.prescriptions(spark, data_dir),
-                                        inputs.payments(spark, data_dir),
-                                        inputs.exclusions(spark, data_dir),
+                            normalize_keys: bool = False, fmt: str = "parquet") -> DataFrame:
+    """Compute the labeled provider table from sources of format ``fmt``, overwrite ``output_path`` with it, read it back."""
+    table = label_ops.labeled_providers(inputs.prescriptions(spark, data_dir, fmt),
+                                        inputs.payments(spark, data_dir, fmt),
+                                        inputs.exclusions(spark, data_dir, fmt),
                                         normalize_keys=normalize_keys)
     write_table(table, output_path)
     return spark.read.parquet(output_path)

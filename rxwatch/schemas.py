@@ -26,12 +26,29 @@ PAYMENT_COLUMNS = {
     "Total_Amount_of_Payment_USDollars": ("total_payment", "decimal(18,2)"),
 }
 
+# Payments with what they were for.
+PAYMENTS_BY_NATURE = PAYMENT_COLUMNS | {"Nature_of_Payment_or_Transfer_of_Value": ("nature", "string")}
+
 # Exclusion list: source column -> (canonical name, declared type).
 EXCLUSION_COLUMNS = {
     "NPI": ("npi", "bigint"),
     "EXCLTYPE": ("excltype", "string"),
 }
 
+# Exclusion list with names and dates: source column -> (canonical name, declared type).
+EXCLUSION_DETAILS = {
+    "NPI": ("npi", "bigint"),
+    "LASTNAME": ("last_name", "string"),
+    "FIRSTNAME": ("first_name", "string"),
+    "BUSNAME": ("business_name", "string"),
+    "STATE": ("state", "string"),
+    "EXCLDATE": ("excluded_on", "timestamp"),
+    "REINDATE": ("reinstated_on", "timestamp"),
+}
+
+# What a withheld count (1 to 10) is taken for.
+SUPPRESSED_COUNT = 7
+
 # The three published measures of a prescription line.
 MEASURES = ("total_drug_cost", "total_claim_count", "total_day_supply")
 STATS = ("sum", "mean", "max")

@@ -8,6 +8,8 @@ Reading back binds columns by header name and restores declared types.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,12 +25,21 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Every column of CSV files with a header, as text; empty fields are null, quoted empty ones empty text.
+
+    Quoted text may hold line breaks, so one task reads each file: split very large ones.
+    """
+    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("multiLine", "true")
+           .option("emptyValue", EMPTY).options(**(options or {})).csv(path))
+    text = [F.col("`" + name.replace("`", "``") + "`") for name in raw.columns]
+    return raw.select(*[F.when(c == EMPTY, "").otherwise(c).alias(name) for c, name in zip(text, raw.columns)])
+
+
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back, binding columns by name and casting to ``schema``."""
-    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
-           .option("multiLine", "true").option("emptyValue", EMPTY).csv(path))
+    raw = read_csv_text(spark, path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"export at {path} lacks columns {missing}")
-    text = lambda name: F.when(F.col(f"`{name}`") == EMPTY, "").otherwise(F.col(f"`{name}`"))
-    return raw.select(*[text(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])

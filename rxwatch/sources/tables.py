@@ -14,28 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxwatch import schemas
+from rxwatch.sources.csv_export import read_csv_text
 
 
 class MissingColumnsError(ValueError):
     """A source lacks columns that a reader requires."""
 
 
-def _reader(spark: SparkSession, fmt: str, options: Mapping[str, str] | None):
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        # Empty fields are null; quoted fields may hold commas and doubled quotes.
-        # Text such as NA or NULL stays text.
-        reader = reader.options(header="true", escape='"', quote='"',
-                                inferSchema="false", enforceSchema="false")
-    if options:
-        reader = reader.options(**options)
-    return reader
-
-
 def load_source(spark: SparkSession, path: str, fmt: str = "parquet",
                 options: Mapping[str, str] | None = None) -> DataFrame:
-    """Open a source as it is, without selecting columns."""
-    return _reader(spark, fmt, options).load(path)
+    """Open a source as it is, without selecting columns; CSV columns are all text."""
+    if fmt == "csv":
+        return read_csv_text(spark, path, options)
+    return spark.read.format(fmt).options(**(options or {})).load(path)
 
 
 def require_columns(df: DataFrame, required, source: str = "source") -> None:
@@ -104,6 +95,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     writer.save(path)
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     """Location of a named table inside a data folder."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder.rstrip('/')}/{name}.{fmt}"

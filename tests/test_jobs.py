@@ -11,6 +11,9 @@ from rxwatch.operators import evaluation
 from rxwatch.operators import models as model_ops
 from rxwatch.plans import features, models, providers, segments
 from rxwatch.schemas import CLUSTER_FEATURES
+from rxwatch.plans.providers import LABELED_PROVIDERS_SQL, build_labeled_providers
+from rxwatch.sources.csv_export import write_csv_folder
+from tests.support import assert_same_rows, duck_for
 
 
 def test_labeled_providers_job_overwrites(spark, small_dir):
@@ -83,3 +86,11 @@ def test_segments_are_a_fixed_point_and_export_keeps_nulls(spark, small_dir):
         F.col("opioid_claim_count") == 7).count()
     elbow = spark.read.parquet(f"{out}/elbow")
     assert elbow.where("is_elbow").count() == 1
+
+
+def test_labeled_providers_are_the_same_from_csv_files(spark, small_dir, tmp_path):
+    for name in ("prescriptions", "payments", "exclusions"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        write_csv_folder(table.select(*reversed(table.columns)).repartition(3), f"{tmp_path}/{name}.csv")
+    found = build_labeled_providers(spark, str(tmp_path), f"{tmp_path}/labeled", fmt="csv")
+    assert_same_rows(found, duck_for(small_dir).execute(LABELED_PROVIDERS_SQL))

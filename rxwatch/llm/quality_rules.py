@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rxwatch.functions.stats import regularized_beta
 from rxwatch.llm.words import GAP_CHARS, count_of, let, words_of
+from rxwatch.session import work_path
 
 SYMBOLS = "#*$%&|<>"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -150,8 +151,13 @@ def fit_cutoffs(measures: DataFrame, labels: DataFrame, stratum: str = "lang", *
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The rows of ``docs`` that pass the rules, with their columns unchanged."""
-    columns = docs.columns
-    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("_row"), F.col(stratum), F.col("text"))
-    cutoffs = fit_cutoffs(measured(docs.select("doc_id", stratum, "text")).drop("text"), labels, stratum)
-    return with_verdicts(measured(keyed), cutoffs, stratum).filter("kept").select("_row.*")
+    """The rows of ``docs`` that pass the rules, with their columns unchanged.
+
+    Rows are written with their counts once, as both the cutoffs and the verdicts need these.
+    """
+    spark, path = docs.sparkSession, work_path(docs.sparkSession, "measured-documents")
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), "doc_id", stratum, "text")
+    measured(keyed).drop("text").write.parquet(path)
+    measures = spark.read.parquet(path)
+    cutoffs = fit_cutoffs(measures.drop("_row"), labels, stratum)
+    return with_verdicts(measures, cutoffs, stratum).filter("kept").select("_row.*")

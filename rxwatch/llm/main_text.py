@@ -2,9 +2,11 @@
 
 Every text block of a page belongs to the path of elements from the root to it.
 Text length and punctuation are added up per path; a path's sums are smoothed
-with those of the containers it lies in, so that a short heading shares in the
-weight of its article; both measures are fused into one score, and the blocks of
-all paths that reach ``THRESHOLD`` of the page's best score are the main text.
+with those of the containers it lies in, and both measures are fused into one
+score. The path with the best score shows where the content is: in the outermost
+``<main>`` or ``<article>`` around it, or in the whole body where there is none.
+Every block in there is main text, however short or deeply nested, and so are
+blocks elsewhere whose path reaches ``THRESHOLD`` of the best score.
 Elements that never hold article text (menus, forms, adverts, reader comments
 and so on, by tag, role, class or id) are left out before.
 
@@ -42,8 +44,9 @@ NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo related respond "
     "share sharing sidebar social sponsor sponsored subscribe widget".split())
+CONTENT = ("main", "article")
 #: Elements whose own class never makes them noise.
-FRAME = frozenset("html body main article".split())
+FRAME = frozenset(("html", "body", *CONTENT))
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 #: Elements that end when one of the same kind begins beside them.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -118,9 +121,13 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    framed = any("article" in path or "main" in path for path, _ in page.blocks)
+    blocks = page.blocks
+    if not blocks:
+        return ""
+    frame_end = lambda path: next((k for k, tag in enumerate(path, 1) if tag in CONTENT), 0)
+    framed = any(frame_end(path) for path, _ in blocks)
     length, marks = defaultdict(float), defaultdict(float)
-    for path, text in page.blocks:
+    for path, text in blocks:
         points = len(PUNCTUATION.findall(text))
         for k in range(0 if not framed else 1, len(path) + 1):
             length[path[:k]] += len(text)
@@ -130,9 +137,10 @@ def main_text(html: str | None) -> str:
         smooth = lambda sums: sum(sums[path[:k]] * SMOOTHING ** (len(path) - k) for k in range(len(path) + 1) if path[:k] in sums)
         return (smooth(length) * (1 + smooth(marks))) ** 0.5
 
-    scores = {path: score(path) for path in {path for path, _ in page.blocks}}
-    least = THRESHOLD * max(scores.values(), default=0)
-    return " ".join(text for path, text in page.blocks if scores[path] >= least)
+    scores = {path: score(path) for path in dict.fromkeys(path for path, _ in blocks)}
+    best = max(scores, key=scores.get)
+    content, least = best[:frame_end(best)], THRESHOLD * scores[best]
+    return " ".join(text for path, text in blocks if path[:len(content)] == content or scores[path] >= least)
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

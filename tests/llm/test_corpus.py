@@ -202,6 +202,17 @@ def test_page_text_is_the_article(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: (text, len(text))}
 
 
+def test_page_text_keeps_short_and_nested_blocks_of_long_articles():
+    """A page made up for the test."""
+    paragraphs = "".join(f"<p>{made_text(k, 60)}, and so on.</p>" for k in range(40))
+    page = (f"<body><nav>Menu</nav><article>{paragraphs}<ul><li>Item<ul><li>Inner item</ul></ul>"
+            "<table><tbody><tr><td>Cell</td></tr></tbody></table><blockquote><p>Quoted</p></blockquote>"
+            "<section><div><p>Short section</p></div></section></article><footer>Us</footer>")
+    for html in (page, page.replace("article>", "div>")):
+        text = main_text.main_text(html)
+        assert text.startswith(made_text(0, 60)) and text.endswith("so on. Item Inner item Cell Quoted Short section")
+
+
 def test_words_encoded_once_give_the_tokens_of_whole_texts():
     """Texts of random white space, letters and marks, made up for the test."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:

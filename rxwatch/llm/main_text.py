@@ -8,7 +8,8 @@ score. The path with the best score shows where the content is: in the outermost
 Every block in there is main text, however short or deeply nested, and so are
 blocks elsewhere whose path reaches ``THRESHOLD`` of the best score.
 Elements that never hold article text (menus, forms, adverts, reader comments
-and so on, by tag, role, class or id) are left out before.
+and so on, by tag, role, class or id) are left out before. A class or id does not
+count where the element holds the page's content, as layout wrappers do.
 
 A null, empty or text-free page gives an empty text. Broken markup is read as
 browsers do in the common cases: unclosed paragraphs end where the next begins
@@ -44,6 +45,12 @@ NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo related respond "
     "share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Words that may follow one of ``NOISE_NAMES`` in the name of such an element, as in "comment-list".
+NOISE_PARTS = frozenset(
+    "area bar block box button buttons container form icons inner item items label link links list posts section signup "
+    "slot title trail unit widgets wrap wrapper".split())
+#: Words before one of ``NOISE_NAMES`` that make it a remark on the layout, as in "no-sidebar".
+LAYOUT = frozenset("has hide is no show with without".split())
 CONTENT = ("main", "article")
 #: Elements whose own class never makes them noise.
 FRAME = frozenset(("html", "body", *CONTENT))
@@ -53,34 +60,68 @@ SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+def names_noise(name: str) -> bool:
+    """Whether a class or id is that of an element without article text: "site-footer", "comment-list", "sidebar-2"."""
+    words = re.findall(r"[a-z]+", name.lower())
+    if not words or not LAYOUT.isdisjoint(words):
+        return False
+    return words[-1] in NOISE_NAMES or words[0] in NOISE_NAMES and NOISE_PARTS.issuperset(words[1:])
+
+
 class PageBlocks(HTMLParser):
-    """Collects (path, text) of the blocks of a page that are not noise."""
+    """Collects the blocks of a page and which elements with a noise name or content tag they lie in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # element, and whether it or one around it is noise
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self.parts: list[str] = []
+        # Element, whether it or one around it is noise, and the numbers of the noted elements it is or lies in.
+        self.open: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.noted: list[tuple[str, tuple[int, ...]]] = []  # content tag or "", and its own and outer numbers
+        self.size: dict[int, int] = defaultdict(int)  # characters in each noted element; -1 is the page
+        self.found: list[tuple[tuple[str, ...], list[tuple[tuple[int, ...], str]]]] = []
+        self.parts: list[tuple[tuple[int, ...], str]] = []
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.blocks.append((tuple(t for t, _ in self.open if t not in INLINE and t not in ("html", "body")), text))
+        if self.parts:
+            self.found.append((tuple(t for t, *_ in self.open if t not in INLINE and t not in ("html", "body")), self.parts))
         self.parts = []
 
+    def noise_by_name(self) -> set[int]:
+        """Elements with a noise name, but for those that hold the page's content.
+
+        That is its longest ``<main>`` and ``<article>``, or most of the text of a page that has neither.
+        """
+        named = {k for k, (tag, _) in enumerate(self.noted) if not tag}
+        content = [max(own, key=lambda k: self.size[k]) for kind in CONTENT
+                   if (own := [k for k, (tag, _) in enumerate(self.noted) if tag == kind])]
+        if content:
+            return named.difference(*(self.noted[k][1] for k in content))
+        return {k for k in named if 2 * self.size[k] <= self.size[-1]}
+
+    def blocks(self) -> Iterator[tuple[tuple[str, ...], str]]:
+        """(path, text) of the blocks that are not noise."""
+        noise = self.noise_by_name()
+        for path, parts in self.found:
+            if text := " ".join("".join(t for within, t in parts if noise.isdisjoint(within)).split()):
+                yield path, text
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
-            self.parts.append(" ")
+            self.parts.append(((), " "))
             return
         if tag not in INLINE:
             self.end_block()
             if tag == "body":
                 self.close_to("head")
             if closes := SELF_CLOSING.get(tag, {"p"} if tag not in FRAME else None):
-                block = next((t for t, _ in reversed(self.open) if t not in INLINE), None)
+                block = next((t for t, *_ in reversed(self.open) if t not in INLINE), None)
                 if block in closes:
                     self.close_to(block)
-        self.open.append((tag, bool(self.open and self.open[-1][1]) or self.is_noise(tag, attrs)))
+        _, noise, within = self.open[-1] if self.open else ("", False, ())
+        noise = noise or self.is_noise(tag, attrs)
+        if not noise and (tag in CONTENT or self.has_noise_name(tag, attrs)):
+            within = (*within, len(self.noted))
+            self.noted.append((tag if tag in CONTENT else "", within))
+        self.open.append((tag, noise, within))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in VOID:
@@ -96,21 +137,21 @@ class PageBlocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.parts.append(data)
+        _, noise, within = self.open[-1] if self.open else ("", False, ())
+        if not noise:
+            self.parts.append((within, data))
+            for k in (-1, *within):
+                self.size[k] += len(data.strip())
 
     @staticmethod
     def is_noise(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in NOISE_TAGS:
-            return True
-        if tag in FRAME:
-            return False
-        for name, value in attrs:
-            if name == "role" and value in NOISE_ROLES or name == "hidden":
-                return True
-            if name in ("class", "id") and value and not NOISE_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-                return True
-        return False
+        return tag in NOISE_TAGS or tag not in FRAME and any(
+            name == "role" and value in NOISE_ROLES or name == "hidden" for name, value in attrs)
+
+    @staticmethod
+    def has_noise_name(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        return tag not in FRAME and any(
+            name in ("class", "id") and any(map(names_noise, (value or "").split())) for name, value in attrs)
 
 
 def main_text(html: str | None) -> str:
@@ -121,7 +162,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    blocks = page.blocks
+    blocks = list(page.blocks())
     if not blocks:
         return ""
     frame_end = lambda path: next((k for k, tag in enumerate(path, 1) if tag in CONTENT), 0)

@@ -213,6 +213,15 @@ def test_page_text_keeps_short_and_nested_blocks_of_long_articles():
         assert text.startswith(made_text(0, 60)) and text.endswith("so on. Item Inner item Cell Quoted Short section")
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "no-sidebar", "has-sidebar", "site sidebar", "widget"])
+@pytest.mark.parametrize("tag", ["main", "article", "div"])
+def test_wrappers_named_after_noise_keep_their_article(name, tag):
+    """Pages made up for the test."""
+    page = (f'<div class="{name}"><{tag}><p>The text of the page, one. Two.</p><div class="comment-list">Me too.</div></{tag}>'
+            '<div id="sidebar-1">Links</div></div><div class="ad">Buy</div>')
+    assert main_text.main_text(page) == "The text of the page, one. Two."
+
+
 def test_words_encoded_once_give_the_tokens_of_whole_texts():
     """Texts of random white space, letters and marks, made up for the test."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:

@@ -2,7 +2,7 @@
 
 Every document gets a junk level: the strictest rung of ``RUNGS`` that any of
 its ratios (symbols, repeated lines, repeated phrases, shouting) exceeds. A
-stratum (by default a language) rejects from the lowest level that is safe: the
+stratum (by default a language) may reject from any level that is safe: the
 levels are tested from the loosest to the strictest, each with an exact
 binomial test of "more than ``max_false_rejection`` of good documents would be
 rejected", and testing stops at the first level that cannot be certified. That
@@ -10,6 +10,11 @@ order needs no correction between levels; the error probability is divided by
 the number of strata (Bonferroni), so with probability ``1 - error`` no stratum
 rejects more than ``max_false_rejection`` of its good documents by these rules.
 
+Of the safe levels, the cutoff is the highest that still rejects all labelled
+junk that any of them rejects, so no good document goes without a gain. The
+tests read good documents only and this choice junk only, so it rests on labels
+of its own and all good ones serve the tests.
+
 Null and empty texts have no words and fail the base rule. A stratum without
 enough labelled good documents certifies nothing, and only the base rule holds
 there; a null stratum is a stratum of its own. Repeated rows are judged alike.
@@ -123,6 +128,15 @@ def certified_levels(holdout: DataFrame, max_false_rejection: float = MAX_FALSE_
     return counts.select("stratum", lowest.alias("cutoff"), "n").filter(F.col("cutoff").isNotNull())
 
 
+def chosen_cutoffs(holdout: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION,
+                   error: float = ERROR) -> DataFrame:
+    """Per certified stratum, the highest level that rejects the same junk of ``holdout`` as the lowest certified one."""
+    junk = holdout.filter("NOT good").groupBy("stratum").agg(F.collect_set("level").alias("junk"))
+    rejected = F.filter("junk", lambda level: level >= F.col("cutoff"))
+    return (certified_levels(holdout, max_false_rejection, error).join(junk, "stratum", "left")
+            .select("stratum", F.coalesce(F.array_min(rejected), F.lit(LEVELS)).alias("cutoff"), "n"))
+
+
 def with_verdicts(measures: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Measured documents with ``junk_level``, ``base_failed`` and ``kept``.
 
@@ -142,12 +156,12 @@ def with_verdicts(measures: DataFrame, cutoffs: DataFrame, stratum: str = "lang"
 
 
 def fit_cutoffs(measures: DataFrame, labels: DataFrame, stratum: str = "lang", **limits: float) -> DataFrame:
-    """Certified cutoffs from measured documents and ``labels`` (doc_id, quality; 1 is good, null is no label)."""
+    """Chosen cutoffs from measured documents and ``labels`` (doc_id, quality; 1 is good, null is no label)."""
     judged = (measures.filter(~base_failed())
               .select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
                       junk_level().alias("level")))
     known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    return certified_levels(judged.join(known, "doc_id"), **limits)
+    return chosen_cutoffs(judged.join(known, "doc_id"), **limits)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:

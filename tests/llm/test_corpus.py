@@ -112,6 +112,14 @@ def test_quality_counts_and_verdicts(docs, none, spark):
     assert quality_rules.good_documents(none, labels).count() == 0
 
 
+def test_cutoffs_spare_good_documents_where_no_junk_is_gained(spark):
+    levels = {"a": [3, 6], "b": [1, 4], "c": [], "few": [2]}
+    rows = [(s, k % 7 if k < 14 else 0, True) for s in "abc" for k in range(2000)] + [("few", 0, True)]
+    holdout = spark.createDataFrame(rows + [(s, lv, False) for s, own in levels.items() for lv in own],
+                                    "stratum string, level int, good boolean")
+    assert {r["stratum"]: r["cutoff"] for r in quality_rules.chosen_cutoffs(holdout).collect()} == {"a": 3, "b": 1, "c": 6}
+
+
 def test_packing_places_every_piece_once(docs, none):
     rows = packing.pack(docs, packing.byte_length(F.col("text")), (64, 512, 4096)).collect()
     held, bins = {}, {}

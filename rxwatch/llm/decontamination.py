@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxwatch.llm.row_keys import keyed_rows
+
 BUDGET = 0.05
 LEAST_CHARS = 40
 BLOCK_ITEMS = 20_000
@@ -150,6 +152,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, budget: float = BUDGE
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, budget: float = BUDGET) -> DataFrame:
-    """The rows of ``docs`` that contain no test item, with their columns unchanged."""
-    leaks = leaked_passages(docs, benchmark, budget).select("doc_id").distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    """The rows of ``docs`` that contain no test item, with their columns unchanged; each row is judged by its own text."""
+    rows = keyed_rows(docs)
+    leaks = leaked_passages(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark, budget)
+    return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rxwatch.llm.components import components
+from rxwatch.llm.row_keys import keyed_rows
 from rxwatch.session import work_path
 
 WORDS = 5
@@ -242,6 +243,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are the smallest id of their component, with their columns unchanged."""
-    kept = near_duplicates(docs).filter("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each component of ``docs``, with its columns unchanged: that with the smallest id.
+
+    Rows are compared and kept one by one: of rows with one id and near equal texts one stays, and rows
+    without an id take part like others, but stay only where no row of their component has an id.
+    """
+    rows = keyed_rows(docs)
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"))["key"]
+    kept = groups.join(ids, "key").groupBy("component_id").agg(first.alias("key")).select("key")
+    return rows.join(kept, "key", "left_semi").select("row.*")

@@ -72,6 +72,16 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(group.values())
 
 
+def test_filters_judge_rows_without_an_id_or_with_a_repeated_one(spark):
+    a, b, c, d = (made_text(k, 80) for k in range(200, 204))
+    rows = [(None, a), (None, a), (None, b), (9, b), (7, b), (5, c), (5, c), (5, d), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert found(ngram_join.one_of_each(docs)) == sorted([(None, a), (7, b), (5, c), (5, d), (None, None), (None, "")], key=str)
+    benchmark = spark.createDataFrame([(1, a), (2, c)], "item_id long, text string")
+    assert found(decontamination.clean_documents(docs, benchmark)) == sorted((r for r in rows if r[1] not in (a, c)), key=str)
+
+
 @pytest.mark.parametrize("stretches", [2048, 1])
 def test_repeated_strings_match_a_plain_scan(docs, none, stretches, monkeypatch):
     monkeypatch.setattr(repeated_spans, "SHARD_STRETCHES", stretches)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxwatch.llm import decontamination, main_text, ngram_join, packing, quality_rules, repeated_spans, resharding, token_files, url_filter
+from rxwatch.llm import collocations, decontamination, filter_audit, fingerprints, main_text, ngram_join, packing, quality_rules, repeated_spans, resharding, token_files, url_filter
 from rxwatch.session import work_path
 
 
@@ -97,3 +97,18 @@ def token_file_digest(spark: SparkSession, data_dir: str, tokenizer_file: str |
     path = work_path(spark, "token-files")
     token_files.write_token_files(table(spark, data_dir, "documents"), path, tokenizer_file)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint beside that of an edited text, and how alike it is to that and to the next document."""
+    return fingerprints.edit_report(table(spark, data_dir, "documents"))
+
+
+def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes per language at each place in every order."""
+    return filter_audit.audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))

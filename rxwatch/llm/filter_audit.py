@@ -32,6 +32,8 @@ SYMBOLS = "[#$%&*|]"
 FILTERS = "ABCDE"
 BITS = {name: 1 << k for k, name in enumerate(FILTERS)}
 REPEAT = BITS["E"]
+#: A list of hashes up to this length is sent to all tasks; a longer one is joined by a shuffle.
+MOST_SENT = 1_000_000
 
 
 def text_failures(text: Column) -> Column:
@@ -63,8 +65,9 @@ def failures(docs: DataFrame) -> DataFrame:
                        F.xxhash64(text).alias("content"))
     judged = written(rows.select("doc_id", "part", "content", text_failures(F.col("text")).alias("failed")), "failed-filters")
 
-    several = judged.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    copies = rows.join(several, "content", "left_semi")
+    ids = judged.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    several = written(ids.filter("low < high").select("content"), "repeated-hashes")
+    copies = rows.join(F.broadcast(several) if several.count() <= MOST_SENT else several, "content", "left_semi")
     firsts = written(copies.groupBy("content", "text").agg(F.min("doc_id").alias("first")), "first-copies")
     repeats = copies.alias("d").join(
         firsts.alias("s"), (F.col("d.content") == F.col("s.content")) & (F.col("d.text") == F.col("s.text"))

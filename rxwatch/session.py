@@ -12,9 +12,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+#: Folders handed out by ``work_path`` within ``noted_work_paths``.
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -59,4 +65,25 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     pieces = ["rxwatch", *parts]
     if unique:
         pieces.append(uuid.uuid4().hex)
-    return os.path.join(root, *pieces)
+    path = os.path.join(root, *pieces)
+    if unique and (noted := _noted.get()) is not None:
+        noted.append(path)
+    return path
+
+
+@contextmanager
+def noted_work_paths() -> Iterator[list[str]]:
+    """The fresh folders that ``work_path`` hands out inside the block, for ``delete_work_paths`` once nothing reads them."""
+    paths: list[str] = []
+    token = _noted.set(paths)
+    try:
+        yield paths
+    finally:
+        _noted.reset(token)
+
+
+def delete_work_paths(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders noted by ``noted_work_paths`` from the shared work location, and forget them."""
+    while paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

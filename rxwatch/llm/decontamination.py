@@ -9,8 +9,9 @@ of the item to the best-fitting passage.
 
 Items are matched in blocks of ``BLOCK_ITEMS``: the benchmark is the query set
 and every document is read against each block, so neither side has a size limit.
-Null and empty documents match nothing; items with fewer than ``LEAST_CHARS``
-comparable characters are too short to tell leaks from chance and are ignored.
+An item with fewer than ``LEAST_CHARS`` comparable characters counts only where it
+stands unchanged as whole words: edits would make it match by chance. Null and empty
+documents match nothing, and items without letters or digits are in no document.
 Equal items are each reported, repeated documents too.
 """
 
@@ -83,11 +84,13 @@ class ItemSearch:
         where: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             item = comparable(text)
-            if len(item) >= LEAST_CHARS:
-                errors = int(budget * len(item))
-                for start, piece in pieces_of(item, errors):
-                    where.setdefault(piece, []).append((len(self.items), start))
-                self.items.append((item_id, item, errors))
+            if not item:
+                continue
+            # Texts are searched with a space at both ends, so a short item's own spaces are word borders.
+            item, errors = (item, int(budget * len(item))) if len(item) >= LEAST_CHARS else (f" {item} ", 0)
+            for start, piece in pieces_of(item, errors):
+                where.setdefault(piece, []).append((len(self.items), start))
+            self.items.append((item_id, item, errors))
         self.pieces = ahocorasick.Automaton()
         for piece, uses in where.items():
             self.pieces.add_word(piece, (len(piece), uses))
@@ -98,7 +101,7 @@ class ItemSearch:
         """(item id, distance, end in the comparable text) of every item found, at its best passage."""
         if not self.items or not text:
             return []
-        body = comparable(text)
+        body = f" {comparable(text)} "
         spans: dict[int, list[list[int]]] = {}
         for end, (size, uses) in self.pieces.iter(body):
             for k, start in uses:
@@ -114,14 +117,14 @@ class ItemSearch:
         for k, own in spans.items():
             item_id, item, errors = self.items[k]
             if (at := body.find(item)) >= 0:
-                found.append((item_id, 0, at + len(item)))
+                found.append((item_id, 0, at + len(item.rstrip()) - 1))
                 continue
             pattern = self.patterns.setdefault(k, None) or Pattern(item)
             self.patterns[k] = pattern
             best = min((d, max(0, low) + end) for low, high in own
                        for d, end in (pattern.best_in(body[max(0, low):max(0, high)]),))
             if best[0] <= errors:
-                found.append((item_id, *best))
+                found.append((item_id, best[0], min(best[1] - 1, len(body) - 2)))
         return found
 
 

@@ -161,9 +161,9 @@ def can_be_similar(a: str, b: str) -> Column:
     return sizes_fit(n_a, n_b) & allowed(narrow) & allowed(wide)
 
 
-def rows_with(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose ``doc_id`` is in ``ids``."""
-    return df.join(F.broadcast(ids) if ids.count() <= MOST_SENT else ids, "doc_id", "left_semi")
+def rows_with(df: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in ``ids``."""
+    return df.join(F.broadcast(ids) if ids.count() <= MOST_SENT else ids, column, "left_semi")
 
 
 def true_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -252,5 +252,5 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
     ids = rows.select("key", F.col("row.doc_id").alias("id"))
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"))["key"]
-    kept = groups.join(ids, "key").groupBy("component_id").agg(first.alias("key")).select("key")
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    kept = written(groups.join(ids, "key").groupBy("component_id").agg(first.alias("key")).select("key"), "first-of-group")
+    return rows_with(rows, kept, "key").select("row.*")

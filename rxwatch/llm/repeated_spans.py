@@ -16,8 +16,8 @@ twice can repeat, and these meet by anchor:
 3. An anchor with very many stretches fills several shards. These are merged by
    binary search of each one's sorted strings in the others.
 
-Null and short texts repeat nothing. Rows without an id stay whole and make
-nothing else a repeat; rows with the same id count as one document.
+Null and short texts repeat nothing. Every row is a document of its own: rows that
+repeat an id follow each other, and rows without one come before all others.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxwatch.llm.row_keys import rows_in_order
 from rxwatch.session import work_path
 
 LENGTH = 100
@@ -265,19 +266,20 @@ def across_shards(stretches_: DataFrame, range_type: str) -> DataFrame:
 
 
 def with_kept_bytes(docs: DataFrame, use: Callable[[bytes, bytes, int, int], tuple], added: str) -> DataFrame:
-    """``docs`` without ``text``, plus what ``use(whole, kept, removed bytes, removed runs)`` makes of each text."""
-    marked = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("low").alias("_low"), F.collect_list("high").alias("_high"))
-    others = [c for c in docs.columns if c != "text"]
-    row_type = docs.select(*(F.col(f"`{c}`") for c in others)).schema
-    for field in docs.sparkSession.createDataFrame([], added).schema:
+    """The rows of ``docs`` as a column ``row`` without their text, plus what ``use(whole, kept, removed bytes, removed runs)`` makes of each text."""
+    rows = rows_in_order(docs).select(F.col("key").alias("doc_id"), "row.text", F.col("row").dropFields("text").alias("row"))
+    marked = repeated_spans(rows.select("doc_id", "text")).groupBy("doc_id").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high"))
+    joined = rows.join(marked, "doc_id", "left").drop("doc_id")
+    made = docs.sparkSession.createDataFrame([], added).schema
+    row_type = joined.select("row").schema
+    for field in made:
         row_type = row_type.add(field)
-    joined = docs.join(marked.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    kinds = [ARROW[f.dataType.typeName()] for f in made]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = pa.schema([(f.name, t) for f, t in zip(row_type.fields[len(others):], map(ARROW.get, (f.dataType.typeName() for f in row_type.fields[len(others):])), strict=True)])
         for batch in batches:
             rows = []
-            for text, low, high in zip(batch.column("text"), batch.column("_low"), batch.column("_high"), strict=True):
+            for text, low, high in zip(*(batch.column(c) for c in ("text", "low", "high")), strict=True):
                 data = as_bytes(text.as_py())
                 depth = np.zeros(len(data) + 2, np.int64)
                 if low.is_valid:
@@ -286,8 +288,7 @@ def with_kept_bytes(docs: DataFrame, use: Callable[[bytes, bytes, int, int], tup
                 gone = np.cumsum(depth)[: len(data) + 1] > 0
                 rows.append(use(data.tobytes(), data[~gone[1:]].tobytes(), int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum())))
             columns = list(zip(*rows, strict=True)) or [[]] * len(kinds)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *(pa.array(c, k.type) for c, k in zip(columns, kinds, strict=True))],
-                                             names=row_type.names)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, columns, kinds)], names=row_type.names)
 
     return joined.mapInArrow(apply, row_type)
 
@@ -298,7 +299,7 @@ ARROW = {"long": pa.int64(), "string": pa.string()}
 def removal_report(docs: DataFrame) -> DataFrame:
     """Per document: its bytes, removed bytes and runs, and the SHA-256 of what is left."""
     return with_kept_bytes(docs.select("doc_id", "text"), lambda whole, kept, removed, runs: (
-        len(whole), removed, runs, hashlib.sha256(kept).hexdigest()), "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        len(whole), removed, runs, hashlib.sha256(kept).hexdigest()), "n_bytes long, n_removed long, n_spans long, kept_sha256 string").select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -310,5 +311,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         text = kept.decode("utf-8", "ignore")
         return text, len(text)
 
-    cut = with_kept_bytes(docs.drop("n_chars"), rest, "text string, n_chars long")
-    return cut.filter("text != ''").select(*docs.columns)
+    new = {"text": "text", "n_chars": "n_chars"}
+    cut = with_kept_bytes(docs, rest, "text string, n_chars long")
+    return cut.filter("text != ''").select(*(F.col(new.get(c, f"row.`{c}`")).alias(c) for c in docs.columns))

@@ -14,3 +14,21 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     docs.select(F.monotonically_increasing_id().alias("key"), row).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
+
+
+def rows_in_order(docs: DataFrame) -> DataFrame:
+    """``docs`` as (key, row) with a different key for each row, ascending by ``doc_id``.
+
+    Ids that are present and unique are the keys themselves. Otherwise the rows are sorted by id and a hash
+    of the text, those without an id first, numbered in that order and stored.
+    """
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 OR doc_id IS NULL")
+    if repeated.isEmpty():
+        return docs.select(F.col("doc_id").cast("long").alias("key"), row)
+    order = ["id", "content"]
+    ranges = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("content"), row).repartitionByRange(
+        *order).sortWithinPartitions(*order)
+    path = work_path(docs.sparkSession, "sorted-rows")
+    ranges.select(F.monotonically_increasing_id().alias("key"), "row").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)

@@ -155,9 +155,12 @@ def drug_feature_pivot(selected_values: DataFrame, npis: DataFrame) -> DataFrame
 
 
 def drug_value_summary(selected_values: DataFrame) -> DataFrame:
-    """Per provider with a selected value: log10(1 + mean), log10(1 + sum) and raw sample variance."""
+    """Per provider with a selected value: log10(1 + mean), log10(1 + sum) and raw sample variance.
+
+    Values have two decimals at most and are summed as decimals, so the order of rows changes no bit of the sum.
+    """
     stats = (selected_values.where(F.col("value").isNotNull()).groupBy("npi")
-             .agg(F.avg("value").alias("_mean"), F.sum("value").alias("_sum"),
+             .agg(F.avg("value").alias("_mean"), F.sum(F.col("value").cast("decimal(28,2)")).cast("double").alias("_sum"),
                   F.var_samp("value").alias("drug_variance")))
     return stats.select("npi", log10p1(F.col("_mean")).alias("drug_mean"),
                         log10p1(F.col("_sum")).alias("drug_sum"), "drug_variance")

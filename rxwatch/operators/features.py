@@ -96,8 +96,11 @@ def model_frame(labeled: DataFrame) -> DataFrame:
 
 def specialty_fraud_counts(labeled: DataFrame) -> DataFrame:
     """Excluded training providers per exact specialty (null is its own group)."""
-    return (labeled.where((F.col("is_fraud") == 1) & (split_of(F.col("npi")) == "train"))
-            .groupBy("specialty").agg(F.count(F.lit(1)).alias("n_positive")))
+    return excluded_per_specialty(labeled.where(split_of(F.col("npi")) == "train"))
+
+
+def excluded_per_specialty(labeled: DataFrame) -> DataFrame:
+    return labeled.where(F.col("is_fraud") == 1).groupBy("specialty").agg(F.count(F.lit(1)).alias("n_positive"))
 
 
 def _join_specialty_weight(df: DataFrame, counts: DataFrame) -> DataFrame:

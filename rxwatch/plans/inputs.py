@@ -1,6 +1,7 @@
 """Typed access to the source tables of a data folder.
 
-A folder holds every table as ``<name>.parquet``, or as ``<name>.csv`` when ``fmt`` is ``csv``.
+A folder holds every table as ``<name>.parquet`` or as ``<name>.csv``, a file or a folder of files;
+``fmt`` is only needed where it has both.
 """
 
 from __future__ import annotations
@@ -12,31 +13,47 @@ from rxwatch.session import ensure_checkpoint_dir
 from rxwatch.sources import tables
 
 
-def prescriptions(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+def _located(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> tuple[str, str]:
     ensure_checkpoint_dir(spark)
-    return tables.read_prescriptions(spark, tables.table_path(data_dir, "prescriptions", fmt), fmt)
+    return (tables.table_path(data_dir, name, fmt), fmt) if fmt else tables.find_table(spark, data_dir, name)
 
 
-def payments(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return tables.read_payments(spark, tables.table_path(data_dir, "payments", fmt), fmt)
+def _bound(spark: SparkSession, data_dir: str, name: str, columns: dict) -> DataFrame:
+    return tables.bind_columns(tables.load_source(spark, *_located(spark, data_dir, name)), columns, name)
+
+
+def prescriptions(spark: SparkSession, data_dir: str, fmt: str | None = None) -> DataFrame:
+    return tables.read_prescriptions(spark, *_located(spark, data_dir, "prescriptions", fmt))
+
+
+def distinct_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescription lines with those published twice, equal in every column, taken once."""
+    lines = tables.load_source(spark, *_located(spark, data_dir, "prescriptions")).distinct()
+    return tables.bind_columns(lines, schemas.PRESCRIPTION_COLUMNS, "prescriptions")
+
+
+def payments(spark: SparkSession, data_dir: str, fmt: str | None = None) -> DataFrame:
+    return tables.read_payments(spark, *_located(spark, data_dir, "payments", fmt))
 
 
 def payments_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments with the nature of each."""
-    source = tables.load_source(spark, tables.table_path(data_dir, "payments"))
-    return tables.bind_columns(source, schemas.PAYMENTS_BY_NATURE, "payments")
+    return _bound(spark, data_dir, "payments", schemas.PAYMENTS_BY_NATURE)
+
 
+def payments_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with who paid and when."""
+    return _bound(spark, data_dir, "payments", schemas.PAYMENTS_BY_PAYER)
 
-def exclusions(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return tables.read_exclusions(spark, tables.table_path(data_dir, "exclusions", fmt), fmt)
+
+def exclusions(spark: SparkSession, data_dir: str, fmt: str | None = None) -> DataFrame:
+    return tables.read_exclusions(spark, *_located(spark, data_dir, "exclusions", fmt))
 
 
 def exclusion_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exclusion rows with names and dates."""
-    source = tables.load_source(spark, tables.table_path(data_dir, "exclusions"))
-    return tables.bind_columns(source, schemas.EXCLUSION_DETAILS, "exclusions")
+    return _bound(spark, data_dir, "exclusions", schemas.EXCLUSION_DETAILS)
 
 
 def provider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return tables.read_provider_summary(spark, tables.table_path(data_dir, "provider_summary"))
+    return tables.read_provider_summary(spark, *_located(spark, data_dir, "provider_summary"))

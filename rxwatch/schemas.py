@@ -29,6 +29,12 @@ PAYMENT_COLUMNS = {
 # Payments with what they were for.
 PAYMENTS_BY_NATURE = PAYMENT_COLUMNS | {"Nature_of_Payment_or_Transfer_of_Value": ("nature", "string")}
 
+# Payments with who paid and when.
+PAYMENTS_BY_PAYER = PAYMENT_COLUMNS | {
+    "Applicable_Manufacturer_or_Applicable_GPO_Making_Payment_Name": ("payer", "string"),
+    "Date_of_Payment": ("paid_at", "timestamp"),
+}
+
 # Exclusion list: source column -> (canonical name, declared type).
 EXCLUSION_COLUMNS = {
     "NPI": ("npi", "bigint"),

@@ -9,7 +9,11 @@ Reading back binds columns by header name and restores declared types.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +22,8 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 #: What a quoted empty field reads as before it becomes an empty text; no exported text holds it.
 EMPTY = "\ue000"
+#: Files whose headers are read at the same time.
+HEADERS_AT_ONCE = 16
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
@@ -26,14 +32,28 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Every column of CSV files with a header, as text; empty fields are null, quoted empty ones empty text.
+    """Every column that all CSV files at ``path`` have, as text; empty fields are null, quoted empty ones empty text.
 
-    Quoted text may hold line breaks, so one task reads each file: split very large ones.
+    Each file has a header. Files are grouped by it and each group is read by its own, so files may list their
+    columns in different orders or have more of them. Quoted text may hold line breaks, so one task reads each
+    file; where it never does, the option ``multiLine=false`` lets Spark split large files.
     """
-    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("multiLine", "true")
-           .option("emptyValue", EMPTY).options(**(options or {})).csv(path))
-    text = [F.col("`" + name.replace("`", "``") + "`") for name in raw.columns]
-    return raw.select(*[F.when(c == EMPTY, "").otherwise(c).alias(name) for c, name in zip(text, raw.columns)])
+    reader = (lambda: spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("multiLine", "true")
+              .option("emptyValue", EMPTY).options(**(options or {})))
+    whole = reader().csv(path)
+    files = sorted(whole.inputFiles())
+    groups: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPool(HEADERS_AT_ONCE) as pool:
+        header = lambda file: tuple(reader().csv(unquote(file)).columns)
+        for file, columns in zip(files, pool.map(inheritable_thread_target(spark)(header), files), strict=True):
+            groups.setdefault(columns, []).append(unquote(file))
+    # A file without even a header has no rows either.
+    groups.pop((), None)
+    common = [c for c in next(iter(groups), whole.columns) if all(c in columns for columns in groups)]
+    parts = [reader().csv(own) for own in groups.values()] if len(groups) > 1 else [whole]
+    text = {name: F.col("`" + name.replace("`", "``") + "`") for name in common}
+    return reduce(DataFrame.unionByName, (
+        part.select(*[F.when(c == EMPTY, "").otherwise(c).alias(name) for name, c in text.items()]) for part in parts))
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -98,3 +98,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     """Location of a named table inside a data folder."""
     return f"{folder.rstrip('/')}/{name}.{fmt}"
+
+
+def find_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Location and format of a named table: ``<name>.csv`` where the folder has that and no ``<name>.parquet``."""
+    def exists(path: str) -> bool:
+        found = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+    parquet, csv = (table_path(folder, name, fmt) for fmt in ("parquet", "csv"))
+    return (csv, "csv") if exists(csv) and not exists(parquet) else (parquet, "parquet")

@@ -91,8 +91,8 @@ def repeated_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_labeled_providers(spark: SparkSession, data_dir: str, output_path: str,
-                            normalize_keys: bool = False, fmt: str = "parquet") -> DataFrame:
-    """Compute the labeled provider table from sources of format ``fmt``, overwrite ``output_path`` with it, read it back."""
+                            normalize_keys: bool = False, fmt: str | None = None) -> DataFrame:
+    """Compute the labeled provider table from sources of format ``fmt`` (found out if not given), overwrite ``output_path`` with it, read it back."""
     table = label_ops.labeled_providers(inputs.prescriptions(spark, data_dir, fmt),
                                         inputs.payments(spark, data_dir, fmt),
                                         inputs.exclusions(spark, data_dir, fmt),

@@ -41,8 +41,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", packing.byte_length(F.col("text")).alias("size"),
         F.pmod(F.crc32(F.coalesce("source", F.lit(""))), F.lit(SHARDS)).cast("int").alias("shard"))
     stored = work_path(spark, "shards")
-    resharding.write_shards(docs, stored)
-    placed = resharding.reshard(spark, stored, work_path(spark, "moved-shards"), SHARDS)
+    columns = resharding.write_shards(docs, stored)
+    placed = resharding.reshard(spark, stored, work_path(spark, "moved-shards"), SHARDS, columns=columns)
     digest = placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "shard",
                            "old_shard", "block", "first_slot")
     return resharding.with_slots(digest).select(

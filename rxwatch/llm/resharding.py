@@ -18,16 +18,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PARTS = 8
 BLOCKS = 512
 
 
-def write_shards(docs: DataFrame, path: str) -> None:
-    """Store ``docs`` (with a ``shard`` column) as a sharded table in the new folder ``path``."""
+def write_shards(docs: DataFrame, path: str) -> StructType:
+    """Store ``docs`` (with a ``shard`` column) as a sharded table in the new folder ``path``; returns the table's columns.
+
+    A table without rows leaves no file to read them from.
+    """
     block = F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int")
-    (docs.withColumn("block", block).withColumn("part", F.floor(F.col("block") * PARTS / BLOCKS).cast("int"))
-     .repartitionByRange("shard", "part", "block").write.partitionBy("shard", "part").parquet(path))
+    placed = docs.withColumn("block", block).withColumn("part", F.floor(F.col("block") * PARTS / BLOCKS).cast("int"))
+    placed.repartitionByRange("shard", "part", "block").write.partitionBy("shard", "part").parquet(path)
+    return placed.schema
 
 
 def cheapest_flow(supply: Sequence[int], room: Sequence[int],
@@ -91,14 +96,15 @@ def choose_blocks(sizes: dict[tuple[int, int], int], flow: dict[tuple[int, int],
     return to
 
 
-def reshard(spark: SparkSession, path: str, target: str, shards: int, size: str = "size") -> DataFrame:
-    """Spread the sharded table in ``path`` evenly over ``shards`` shards.
+def reshard(spark: SparkSession, path: str, target: str, shards: int, size: str = "size",
+            columns: StructType | None = None) -> DataFrame:
+    """Spread the sharded table in ``path`` evenly over ``shards`` shards; ``columns`` is what ``write_shards`` returned.
 
     Parts that lose a block are written to the new folder ``target``; the others
     are read where they are. Returns all documents with their new ``shard`` and
     what ``with_slots`` needs to number them.
     """
-    stored = spark.read.parquet(path)
+    stored = (spark.read.schema(columns) if columns else spark.read).parquet(path)
     stats = stored.groupBy("shard", "part", "block").agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()
     sizes = {(r["shard"], r["block"]): r["bytes"] or 0 for r in stats}
     total, supply = sum(sizes.values()), [0] * (1 + max((s for s, _ in sizes), default=0))

@@ -49,6 +49,8 @@ class SeverityModel:
             F.xxhash64(F.lit(seed), F.coalesce(text, F.lit(""))).alias("key"), F.col(grade).cast("int").alias("grade"),
             F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)).alias("words"))
         sizes = {r["grade"]: r["count"] for r in rows.groupBy("grade").count().collect()}
+        if not sizes:
+            return cls({}, np.array([np.inf]))
         if len(sizes) < 2:
             raise ValueError("severity needs graded documents of at least two grades")
         total, severe = sum(sizes.values()), sum(n for g, n in sizes.items() if g > min(sizes))

@@ -38,7 +38,7 @@ LENGTH = 100
 GRAM = 20
 #: Positions are kept in this many bits while anchors are chosen; longer texts are read piece by piece.
 PLACE_BITS = 24
-PIECE = 1 << 22
+PIECE = 1 << 18
 SHARD_BYTES = 1 << 20
 #: Stretches of one anchor in a shard.
 SHARD_STRETCHES = 2048

@@ -39,7 +39,7 @@ GRAM = 20
 #: Positions are kept in this many bits while anchors are chosen; longer texts are read piece by piece.
 PLACE_BITS = 24
 PIECE = 1 << 18
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
 #: Stretches of one anchor in a shard.
 SHARD_STRETCHES = 2048
 BASE = 0x9E3779B97F4A7C15 | 1

@@ -100,9 +100,17 @@ def copies_within(doc_id: np.ndarray, anchor: np.ndarray, content: np.ndarray, s
     return out
 
 
+def freeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches``, each after Arrow has given back what the one before it took: workers live on and would keep it."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of each document; neighbours that repeat others of the batch become one row marked ``copied``."""
-    for batch in batches:
+    for batch in freeing(batches):
         if not batch.num_rows:
             continue
         docs = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
@@ -110,6 +118,7 @@ def all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = [stretches(as_bytes(batch.column("text")[int(k)].as_py())) for k in by_id]
         row = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
         anchor, content, start, run = (np.concatenate(c) for c in zip(*rows, strict=True))
+        del rows
         ids = docs[by_id][row]
         copied = copies_within(ids, anchor, content, start)
         joins = copied[1:] & copied[:-1] & (row[1:] == row[:-1])
@@ -226,7 +235,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "run", "bucket", "piece", "bytes"]
-        for batch in batches:
+        for batch in freeing(batches):
             for k in range(batch.num_rows):
                 data = as_bytes(batch.column("text")[k].as_py()).tobytes()
                 own = batch.column("own").slice(k, 1).flatten()
@@ -277,7 +286,7 @@ def with_kept_bytes(docs: DataFrame, use: Callable[[bytes, bytes, int, int], tup
     kinds = [ARROW[f.dataType.typeName()] for f in made]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in freeing(batches):
             rows = []
             for text, low, high in zip(*(batch.column(c) for c in ("text", "low", "high")), strict=True):
                 data = as_bytes(text.as_py())

@@ -79,10 +79,24 @@ def chosen_profiles(prescriptions: DataFrame) -> DataFrame:
 
 
 def providers(prescriptions: DataFrame) -> DataFrame:
-    """Spending statistics joined to the chosen profile: exactly one row per npi."""
-    stats = provider_drug_stats(prescriptions)
-    return (stats.join(chosen_profiles(prescriptions), "npi")
-            .select("npi", *STAT_COLUMNS, "first_name", "last_name", "city", "state", "specialty"))
+    """Spending statistics and the chosen profile: exactly one row per npi, from one pass over the lines.
+
+    Lines are first summed up per distinct profile, nearly always one per provider; these partial sums
+    and the profiles then meet by npi. Statistics are those of ``measure_aggregates``, the profile that
+    of ``chosen_profiles``.
+    """
+    per_profile = (prescriptions.where(F.col("npi").isNotNull()).groupBy("npi", *_profile_columns())
+                   .agg(*[f(m).alias(f"_{m}_{n}") for m in MEASURES
+                          for n, f in (("sum", F.sum), ("count", F.count), ("max", F.max))]))
+    stats = []
+    for m in MEASURES:
+        total = F.sum(f"_{m}_sum").cast("double")
+        stats += [F.coalesce(total, F.lit(0.0)).alias(f"{m}_sum"),
+                  F.try_divide(total, F.sum(f"_{m}_count")).alias(f"{m}_mean"),
+                  F.max(f"_{m}_max").cast("double").alias(f"{m}_max")]
+    return (per_profile.groupBy("npi").agg(*stats, F.min(F.struct(*PROFILE_NAMES)).alias("_p"))
+            .select("npi", *STAT_COLUMNS, *[F.col(f"_p.{n}").alias(n) for n in
+                                            ("first_name", "last_name", "city", "state", "specialty")]))
 
 
 def profile_conflicts(prescriptions: DataFrame) -> DataFrame:

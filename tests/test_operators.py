@@ -187,6 +187,19 @@ def test_kmeans_small_case(spark):
     assert clustering.clustering_cost(pts, centres, ["x"]) == 4.0
 
 
+def test_kmeans_that_has_not_settled_raises(spark):
+    pts = spark.createDataFrame([(float(v),) for v in (0, 2, 10, 12)], "x double")
+    with pytest.raises(RuntimeError, match="not settled after 2 passes"):
+        clustering.lloyd_fixed_point(pts, [[0.0], [1.0]], ["x"], max_passes=2)
+    assert clustering.lloyd_fixed_point(pts, [[0.0], [1.0]], ["x"]) == ([[1.0], [11.0]], [2, 2])
+
+
+def test_providers_read_the_lines_once(spark, small_dir):
+    lines = tables.read_prescriptions(spark, tables.table_path(small_dir, "prescriptions"))
+    plan = providers.providers(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan
+
+
 def test_assign_clusters_brute_force(spark):
     pts = spark.createDataFrame([(1, 0.0, 0.0), (2, 5.0, 5.0), (3, 2.5, 2.5), (4, 9.0, 1.0)],
                                 "npi bigint, a double, b double")

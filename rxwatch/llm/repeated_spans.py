@@ -10,11 +10,13 @@ twice can repeat, and these meet by anchor:
 1. Equal stretches are one; all but the first are repeats from end to end. Those
    repeated within a batch of documents are settled there, so a passage that very many
    documents share sends one stretch per batch to its anchor.
-2. Different stretches with one anchor go to shards of bounded size. Each shard
+2. A common piece anchors ever more stretches as the corpus grows. Where they are
+   very many, they are divided anew by anchors of ``WIDE_GRAM`` bytes.
+3. Different stretches with one anchor go to shards of bounded size. Each shard
    sorts its suffixes by Larsson-Sadakane refinement: ranks of 8 bytes are paired
    to 16, 32, 64 and ``LENGTH`` bytes, and only suffixes still tied are sorted again.
-3. An anchor with very many stretches fills several shards. These are merged by
-   binary search of each one's sorted strings in the others.
+4. An anchor that still has very many stretches fills several shards. Each gives its
+   different strings, and those of all shards meet by their bytes.
 
 Null and short texts repeat nothing. Every row is a document of its own: rows that
 repeat an id follow each other, and rows without one come before all others.
@@ -36,6 +38,8 @@ from rxwatch.session import work_path
 
 LENGTH = 100
 GRAM = 20
+#: Length of the anchors that divide the stretches of a very common one.
+WIDE_GRAM = 60
 #: Positions are kept in this many bits while anchors are chosen; longer texts are read piece by piece.
 PLACE_BITS = 24
 PIECE = 1 << 18
@@ -59,7 +63,7 @@ def powers(base: int, n: int) -> np.ndarray:
 POWERS, UNPOWERS = powers(BASE, PIECE + LENGTH + 1), powers(UNBASE, PIECE + LENGTH + 1)
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def stretches(data: np.ndarray, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, content hash, first start and number of starts for each run of strings with one anchor."""
     found = []
     for low in range(0, len(data) - LENGTH + 1, PIECE):
@@ -67,16 +71,16 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         n = len(part)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((part.astype(np.uint64) + np.uint64(1)) * POWERS[:n], out=sums[1:])
-        grams = (sums[GRAM:] - sums[:-GRAM]) * UNPOWERS[: n - GRAM + 1]
+        grams = (sums[gram:] - sums[:-gram]) * UNPOWERS[: n - gram + 1]
         grams ^= grams >> np.uint64(32)
         grams *= np.uint64(0xD6E8FEB86659FD93)
         grams ^= grams >> np.uint64(32)
         least = (grams >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | np.arange(len(grams), dtype=np.uint64)
         width = 1
-        while width * 2 <= LENGTH - GRAM + 1:
+        while width * 2 <= LENGTH - gram + 1:
             least = np.minimum(least[:-width], least[width:])
             width *= 2
-        rest = LENGTH - GRAM + 1 - width
+        rest = LENGTH - gram + 1 - width
         least = np.minimum(least[: len(least) - rest], least[rest:])
         anchor = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
         starts = np.flatnonzero(np.diff(anchor, prepend=-1))
@@ -225,53 +229,58 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     copies = shared.filter("copy").select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("run") + LENGTH - 1).alias("high"))
 
     several = shared.filter("nth = 1").groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches")).filter("stretches > 1")
-    rivals = written(shared.filter("nth = 1").join(several, "anchor").select("doc_id", "anchor", "start", "run", "stretches"), "rival-stretches")
-    total = rivals.agg(F.sum(F.col("run") + LENGTH)).first()[0] or 0
-    shards = max(1, -(-total // SHARD_BYTES))
-    piece = F.when(F.col("stretches") > SHARD_STRETCHES, F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("stretches") / SHARD_STRETCHES))).otherwise(-1)
-    bucket = F.when(piece < 0, F.pmod("anchor", F.lit(shards))).otherwise(F.col("anchor"))
-    wanted = (rivals.withColumns({"piece": piece.cast("long"), "bucket": bucket}).groupBy("doc_id")
-              .agg(F.collect_list(F.struct("start", "run", "bucket", "piece")).alias("own")))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "start", "run", "bucket", "piece", "bytes"]
-        for batch in freeing(batches):
-            for k in range(batch.num_rows):
-                data = as_bytes(batch.column("text")[k].as_py()).tobytes()
-                own = batch.column("own").slice(k, 1).flatten()
-                parts = [own.field(i) for i in range(4)]
-                pieces = [data[s : s + r + LENGTH - 1] for s, r in zip(parts[0].to_pylist(), parts[1].to_pylist(), strict=True)]
-                ids = pa.array(np.full(len(own), batch.column("doc_id")[k].as_py(), np.int64))
-                yield pa.RecordBatch.from_arrays([ids, *parts, pa.array(pieces, pa.binary())], names=names)
-
-    stretch = "doc_id long, start long, run int, bucket long, piece long, bytes binary"
-    open_stretches = written(known.join(wanted, "doc_id").mapInArrow(cut, stretch), "open-stretches")
-    range_type = "doc_id long, low long, high long"
-    within = open_stretches.groupBy("bucket", "piece").applyInPandas(lambda rows: Shard(rows).repeats(), range_type)
-    return copies.unionByName(within).unionByName(across_shards(open_stretches.filter("piece >= 0"), range_type))
+    rivals = shared.filter("nth = 1").join(several, "anchor")
+    wanted = rivals.groupBy("doc_id").agg(F.collect_list(F.struct(
+        "start", "run", "anchor", (F.col("stretches") > SHARD_STRETCHES).alias("common"))).alias("own"))
+    open_stretches = written(known.join(wanted, "doc_id").mapInArrow(cut, "doc_id long, start long, run int, anchor long, bytes binary"), "open-stretches")
 
+    total = open_stretches.agg(F.sum(F.col("run") + LENGTH)).first()[0] or 0
+    shards = max(1, -(-total // SHARD_BYTES))
+    # Each of these has over SHARD_STRETCHES rows, so they are few.
+    crowded = open_stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches")).filter(F.col("stretches") > SHARD_STRETCHES)
+    piece = F.coalesce(F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("stretches") / SHARD_STRETCHES)), F.lit(-1))
+    dealt = open_stretches.join(F.broadcast(crowded), "anchor", "left").withColumn("piece", piece).withColumn(
+        "bucket", F.when(F.col("piece") < 0, F.pmod("anchor", F.lit(shards))).otherwise(F.col("anchor"))).drop("stretches")
+    within = dealt.groupBy("bucket", "piece").applyInPandas(repeats_within, "doc_id long, low long, high long")
+    return copies.unionByName(within).unionByName(across_shards(dealt.filter("piece >= 0")))
 
-def across_shards(stretches_: DataFrame, range_type: str) -> DataFrame:
-    """Repeats between the shards of one anchor: each shard's sorted strings are looked up in every other."""
 
-    def index(rows: pd.DataFrame) -> pd.DataFrame:
+def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the stretches listed in ``own``, those with a common anchor divided by wide ones."""
+    for batch in freeing(batches):
+        for k in range(batch.num_rows):
+            data = as_bytes(batch.column("text")[k].as_py())
+            own = batch.column("own").slice(k, 1).flatten()
+            start, run, anchor, common = (own.field(c).to_numpy(zero_copy_only=False) for c in ("start", "run", "anchor", "common"))
+            parts = [(start[~common], run[~common], anchor[~common])]
+            for s, r in zip(start[common].tolist(), run[common].tolist(), strict=True):
+                wide, _, at, runs = stretches(data[s : s + r + LENGTH - 1], WIDE_GRAM)
+                parts.append((at + s, runs, wide.view(np.int64)))
+            start, run, anchor = (np.concatenate(c) for c in zip(*parts, strict=True))
+            text = data.tobytes()
+            pieces = [text[s : s + r + LENGTH - 1] for s, r in zip(start.tolist(), run.tolist(), strict=True)]
+            ids = np.full(len(start), batch.column("doc_id")[k].as_py(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start), pa.array(run.astype(np.int32)), pa.array(anchor), pa.array(pieces, pa.binary())],
+                                             names=["doc_id", "start", "run", "anchor", "bytes"])
+
+
+def repeats_within(rows: pd.DataFrame) -> pd.DataFrame:
+    # A stretch alone with its anchor repeats nothing.
+    rows = rows[rows["anchor"].duplicated(keep=False)]
+    return Shard(rows).repeats() if len(rows) else spans(np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
+def across_shards(dealt: DataFrame) -> DataFrame:
+    """Repeats between the shards of one anchor: the first place of each string in every shard, but for the first of all."""
+
+    def firsts(rows: pd.DataFrame) -> pd.DataFrame:
         shard = Shard(rows)
-        return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "piece": rows["piece"].iloc[:1], "strings": [shard.strings().tobytes()],
-                             "ids": [shard.doc_id[shard.first]], "starts": [shard.start[shard.first]]})
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for r in batch.itertuples():
-                mine, other = (np.frombuffer(b, f"S{LENGTH}") for b in (r.strings, r.other_strings))
-                at = np.minimum(np.searchsorted(other, mine), len(other) - 1)
-                later = (r.other_ids[at] < r.ids) | (r.other_ids[at] == r.ids) & (r.other_starts[at] < r.starts)
-                hit = (other[at] == mine) & later
-                yield spans(r.ids[hit], r.starts[hit])
-
-    sorted_strings = stretches_.groupBy("bucket", "piece").applyInPandas(
-        index, "bucket long, piece long, strings binary, ids array<long>, starts array<long>")
-    other = sorted_strings.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("piece", "strings", "ids", "starts")))
-    return sorted_strings.join(other, "bucket").filter("piece != other_piece").mapInPandas(merge, range_type)
+        return pd.DataFrame({"anchor": rows["anchor"].iloc[0], "string": shard.strings().tolist(),
+                             "doc_id": shard.doc_id[shard.first], "low": shard.start[shard.first]})
+
+    strings = dealt.groupBy("bucket", "piece").applyInPandas(firsts, "anchor long, string binary, doc_id long, low long")
+    equal = Window.partitionBy("anchor", "string").orderBy("doc_id", "low")
+    return strings.withColumn("nth", F.row_number().over(equal)).filter("nth > 1").select("doc_id", "low", (F.col("low") + LENGTH).alias("high"))
 
 
 def with_kept_bytes(docs: DataFrame, use: Callable[[bytes, bytes, int, int], tuple], added: str) -> DataFrame:

@@ -100,6 +100,19 @@ def test_repeated_strings_match_a_plain_scan(docs, none, stretches, monkeypatch)
     assert repeated_spans.removal_report(none).count() == 0
 
 
+def test_wide_anchors_divide_the_stretches_of_a_common_one():
+    texts = [made_text(k, 30) + " the same forty letters in all of them " + made_text(k + 500, 30) for k in range(60)]
+    found = [(k, int(s), int(r), int(a)) for k, text in enumerate(texts)
+             for a, _, s, r in zip(*repeated_spans.stretches(repeated_spans.as_bytes(text)), strict=True)]
+    common = max({a for *_, a in found}, key=[a for *_, a in found].count)
+    own = {k: [{"start": s, "run": r, "anchor": 0, "common": True}] for k, s, r, a in found if a == common}
+    assert len(own) > 5
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(own), "text": [texts[k] for k in own], "own": list(own.values())})
+    parts = pa.Table.from_batches(repeated_spans.cut(iter([batch])))
+    assert sum(parts["run"].to_pylist()) == sum(o["run"] for [o] in own.values())
+    assert len(set(parts["anchor"].to_pylist())) == parts.num_rows
+
+
 def test_copies_within_a_batch_spare_the_first_and_repeated_rows():
     ids, start = np.array([1, 1, 1, 2, 3]), np.array([0, 0, 50, 0, 0])
     content = np.array([7, 7, 7, 7, 8], np.uint64)

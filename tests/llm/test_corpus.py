@@ -113,6 +113,13 @@ def test_wide_anchors_divide_the_stretches_of_a_common_one():
     assert len(set(parts["anchor"].to_pylist())) == parts.num_rows
 
 
+def test_each_repeat_between_shards_is_found_once(spark):
+    text = made_text(7, 60).encode()[:repeated_spans.LENGTH]
+    dealt = spark.createDataFrame([(5, k, 5, k, 0, 1, text) for k in range(5)],
+                                  "bucket long, piece long, anchor long, doc_id long, start long, run int, bytes binary")
+    assert sorted(map(tuple, repeated_spans.across_shards(dealt).collect())) == [(k, 0, repeated_spans.LENGTH) for k in range(1, 5)]
+
+
 def test_copies_within_a_batch_spare_the_first_and_repeated_rows():
     ids, start = np.array([1, 1, 1, 2, 3]), np.array([0, 0, 50, 0, 0])
     content = np.array([7, 7, 7, 7, 8], np.uint64)

@@ -9,6 +9,7 @@ import pytest
 
 from rxwatch.operators.drugs import drug_ttests
 from rxwatch.plans import streams
+from rxwatch.sources import csv_export
 from rxwatch.sources.csv_export import read_csv_folder, write_csv_folder
 from rxwatch.streaming import labels
 
@@ -45,3 +46,11 @@ def test_csv_keeps_spaces_and_empty_text(spark, tmp_path):
     rows = spark.createDataFrame([(1, " SMITH "), (2, ""), (3, None)], "id long, name string")
     write_csv_folder(rows, str(tmp_path / "out"))
     assert sorted(map(tuple, read_csv_folder(spark, str(tmp_path / "out"), rows.schema).collect())) == [(1, " SMITH "), (2, ""), (3, None)]
+
+
+def test_csv_files_have_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "FILE_ROWS", 4)
+    rows = spark.range(10).coalesce(1)
+    write_csv_folder(rows, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("part-*"))) == 3
+    assert sorted(r["id"] for r in read_csv_folder(spark, str(tmp_path / "out"), rows.schema).collect()) == list(range(10))

@@ -78,6 +78,26 @@ def test_few_providers_have_all_others_as_peers(spark):
     assert peers.nearest_peers(points.limit(1)).count() == 0
 
 
+def test_peers_found_in_the_leaves_are_dealt_out_once(spark):
+    points = spark.createDataFrame([(k, [float(k)]) for k in range(4)], "npi long, point array<double>")
+    plan = peers.nearest_peers(points)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(npi") == 1
+
+
+def test_namesakes_meet_a_recipient_as_one(spark, monkeypatch):
+    # Names and places are made up for the test.
+    summary = spark.createDataFrame([(k, "TWIN", "ANN", "WACO", "TX") for k in range(30)] + [(99, "SOLO", "BOB", "WACO", "TX")],
+                                    "npi long, nppes_provider_last_org_name string, nppes_provider_first_name string, "
+                                    "nppes_provider_city string, nppes_provider_state string")
+    payments = spark.createDataFrame([("ANN", "TWIN", "WACO", "TX", 1), ("ANN", "TWN", "WACO", "TX", 1), ("BOB", "SOLO", "WACO", "TX", 1)],
+                                     "first_name string, last_name string, city string, state string, total_payment int")
+    made, real = [], linkage.candidate_pairs
+    monkeypatch.setattr(linkage, "candidate_pairs", lambda *tables: made.append(real(*tables)) or made[0])
+    found = {r["last_name"]: r["npi"] for r in linkage.link_recipients(payments, summary).collect()}
+    assert found == {"TWIN": None, "TWN": None, "SOLO": 99}
+    assert made[0].count() == 3
+
+
 def test_links_of_misspelt_recipients(spark):
     # Names and places are made up for the test.
     r = np.random.default_rng(4)

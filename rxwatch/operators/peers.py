@@ -99,5 +99,6 @@ def nearest_peers(points: DataFrame, peers: int = 10, seed: int = 42) -> DataFra
     found = points.select("npi", "point").mapInArrow(place, PLACED).groupBy("tree", "leaf").applyInArrow(
         lambda leaf: best_in_leaf(leaf, peers), FOUND)
     nearest = Window.partitionBy("npi").orderBy("distance", "peer_npi")
-    once = found.groupBy("npi", "peer_npi").agg(F.min("distance").alias("distance"))
+    # Dealt by provider once, for both the grouping and the ranking.
+    once = found.repartition("npi").groupBy("npi", "peer_npi").agg(F.min("distance").alias("distance"))
     return once.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= peers).select("npi", "rank", "peer_npi", "distance")

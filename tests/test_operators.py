@@ -282,3 +282,14 @@ def test_reader_binds_by_name_and_fails_on_missing(spark, tmp_path):
         fh.write("npi,drug_name\n1,D\n")
     with pytest.raises(tables.MissingColumnsError):
         tables.read_prescriptions(spark, path, fmt="csv")
+
+
+def test_lines_are_sorted_only_after_they_are_dealt_to_tasks(tiny):
+    rx, _, _ = tiny
+    facts = providers.drug_facts(rx)
+    few = facts.select("drug_name", F.lit("total_drug_cost").alias("measure"), F.col("drug_name").alias("feature")).distinct()
+    values = drugs.selected_drug_values(drugs.first_drug_value(drugs.facts_of_selected_drugs(facts, few)), few)
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    lines = plan[plan.index("Exchange hashpartitioning(npi"):]
+    assert "Sort" in plan and "Sort" not in lines
+    assert "hashpartitioning(drug_name" not in plan.split("BroadcastExchange")[0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,6 +195,23 @@ def test_kmeans_that_has_not_settled_raises(spark):
     assert clustering.lloyd_fixed_point(pts, [[0.0], [1.0]], ["x"]) == ([[1.0], [11.0]], [2, 2])
 
 
+def test_kmeans_takes_many_steps_in_few_passes(spark, monkeypatch):
+    x = np.random.default_rng(3).gamma(2.0, size=(3000, 2)) * [100.0, 1.0]
+    start = np.array([[0.0, 0.0], [10.0, 0.0], [20.0, 0.0], [30.0, 0.0]])
+    now, member, steps = start, None, 0
+    while member is None or (again != member).any():
+        member = ((x[:, None] - now) ** 2).sum(axis=2).argmin(axis=1)
+        now, steps = np.array([x[member == k].mean(axis=0) for k in range(4)]), steps + 1
+        again = ((x[:, None] - now) ** 2).sum(axis=2).argmin(axis=1)
+    monkeypatch.setattr(clustering, "BORDER_ROWS", 600, raising=False)
+    points = spark.createDataFrame(x.tolist(), "x double, y double").repartition(3).checkpoint()
+    passes, run = [], type(points).mapInPandas
+    monkeypatch.setattr(type(points), "mapInPandas", lambda *args: passes.append(1) or run(*args))
+    centres, sizes = clustering.lloyd_fixed_point(points, start.tolist(), ["x", "y"])
+    assert np.allclose(centres, now) and sizes == np.bincount(member, minlength=4).tolist()
+    assert steps > 15 and 0 < len(passes) < steps / 2
+
+
 def test_providers_read_the_lines_once(spark, small_dir):
     lines = tables.read_prescriptions(spark, tables.table_path(small_dir, "prescriptions"))
     plan = providers.providers(lines)._jdf.queryExecution().optimizedPlan().toString()

@@ -94,6 +94,20 @@ def test_logistic_regression_is_at_its_optimum(made):
     assert np.abs(gradient).max() < 1e-3 * 0.001 * weight.sum()
 
 
+def test_a_forest_finds_joint_effects_however_rows_are_dealt(spark):
+    rows = spark.range(6000).select(F.col("id").alias("npi"), *((F.xxhash64("id", F.lit(k)) % 4).cast("double").alias(f"x{k}") for k in range(4)))
+    rows = models.assemble(rows, [f"x{k}" for k in range(4)]).withColumn("label", F.expr("double((x0 > 0) != (x1 > 0))")).withColumn("is_fraud", F.col("label"))
+    settings = models.ModelSettings(forest_trees=12, forest_depth=6, positive_weight=3.0)
+    made, again = (models.fit_random_forest(rows.repartition(parts), settings) for parts in (2, 9))
+    assert made.table().equals(again.table())
+    assert models.score_mllib(made, rows).where("prediction != is_fraud").count() == 0
+    share = made.importances()
+    assert abs(share.sum() - 1) < 1e-9 and share[:2].min() > 2 * share[2:].max()
+    nodes = made.nodes
+    inner = np.flatnonzero(nodes["gain"] > 0)
+    assert len(inner) and (nodes["left"][inner] > inner).all() and (nodes["tree"][nodes["left"][inner]] == nodes["tree"][inner]).all()
+
+
 def test_probabilities_follow_scores(spark):
     r = np.random.default_rng(2)
     score = r.uniform(size=20000)

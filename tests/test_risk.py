@@ -82,6 +82,13 @@ def test_naive_bayes_equals_its_closed_form(made):
         assert np.allclose([got[k] for k in rows["npi"]], want, atol=1e-6)
 
 
+def test_training_rows_are_shared_among_tasks(spark):
+    rows = spark.range(0, 50_000, 1, 1).select(F.col("id").alias("npi"), F.lit("train").alias("split"), F.expr("int(id % 9 = 0)").alias("is_fraud"),
+                                               *(F.lit(float(k)).alias(f) for k, f in enumerate(MODEL_FEATURES)))
+    with models.training_rows(rows) as train:
+        assert train.rdd.getNumPartitions() == 3 and train.agg(F.count_distinct("npi")).first()[0] == train.count() == 50_000
+
+
 def test_logistic_regression_is_at_its_optimum(made):
     settings = models.ModelSettings(lr_inverse_regularization=0.001)
     model = models.fit_logistic_regression(made.train, settings)

@@ -29,7 +29,7 @@ def made(spark, sf_dir):
     return model_plans.model_inputs(spark, sf_dir)
 
 
-@pytest.mark.parametrize("name", ["random_forest", "gaussian_nb"])
+@pytest.mark.parametrize("name", ["random_forest", "gaussian_nb", "gradient_boosting"])
 def test_a_saved_model_scores_providers_alone_as_with_others(spark, tables, name):
     lines, payments, exclusions = tables
     path = work_path(spark, "test-model")
@@ -115,6 +115,25 @@ def test_a_forest_finds_joint_effects_however_rows_are_dealt(spark):
     assert len(inner) and (nodes["left"][inner] > inner).all() and (nodes["tree"][nodes["left"][inner]] == nodes["tree"][inner]).all()
 
 
+def test_boosted_trees_follow_their_definition_however_rows_are_dealt(spark):
+    rows = spark.range(4000).select(F.col("id").alias("npi"), *((F.xxhash64("id", F.lit(k)) % 4).cast("double").alias(f"x{k}") for k in range(3)))
+    rows = models.assemble(rows, ["x0", "x1", "x2"]).withColumn("label", F.expr("double((x0 > 0) != (x1 > 0))")).withColumn("is_fraud", F.col("label"))
+    settings = models.ModelSettings(boosting_rounds=53, boosting_depth=3, boosting_rate=0.1)
+    made, again = (models.fit_gradient_boosting(rows.repartition(parts), settings) for parts in (2, 9))
+    assert made.table().equals(again.table())
+    assert models.score_mllib(made, rows).where("prediction != is_fraud").count() == 0
+    x, y = (np.array([r[c] for r in rows.collect()]) for c in ("features", "label"))
+    total, sign = np.zeros(len(y)), 2 * y - 1
+    for k, (feature, threshold, value) in enumerate(zip(made.feature, made.threshold, made.value)):
+        node = np.zeros(len(y), int)
+        for _ in range(3):
+            node = 2 * node + 1 + (x[np.arange(len(y)), feature[node]] > threshold[node])
+        slope = 4 * sign / (1 + np.exp(2 * sign * total)) if k else sign
+        for leaf in np.unique(node):
+            assert abs(value[leaf - 7] - slope[node == leaf].mean() * (0.1 if k else 1)) < 1e-6
+        total += value[node - 7]
+
+
 def test_probabilities_follow_scores(spark):
     r = np.random.default_rng(2)
     score = r.uniform(size=20000)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxwatch.functions.columns import split_of
-from rxwatch.operators import calibration, evaluation, importance, models, risk
+from rxwatch.operators import boosting, calibration, evaluation, importance, models, risk
 from rxwatch.plans import inputs
 from rxwatch.plans import models as model_plans
 from rxwatch.plans import risk as risk_plans
@@ -115,10 +115,11 @@ def test_a_forest_finds_joint_effects_however_rows_are_dealt(spark):
     assert len(inner) and (nodes["left"][inner] > inner).all() and (nodes["tree"][nodes["left"][inner]] == nodes["tree"][inner]).all()
 
 
-def test_boosted_trees_follow_their_definition_however_rows_are_dealt(spark):
+def test_boosted_trees_follow_their_definition_however_rows_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "CHAIN", 4)
     rows = spark.range(4000).select(F.col("id").alias("npi"), *((F.xxhash64("id", F.lit(k)) % 4).cast("double").alias(f"x{k}") for k in range(3)))
     rows = models.assemble(rows, ["x0", "x1", "x2"]).withColumn("label", F.expr("double((x0 > 0) != (x1 > 0))")).withColumn("is_fraud", F.col("label"))
-    settings = models.ModelSettings(boosting_rounds=53, boosting_depth=3, boosting_rate=0.1)
+    settings = models.ModelSettings(boosting_rounds=10, boosting_depth=3, boosting_rate=0.1)
     made, again = (models.fit_gradient_boosting(rows.repartition(parts), settings) for parts in (2, 9))
     assert made.table().equals(again.table())
     assert models.score_mllib(made, rows).where("prediction != is_fraud").count() == 0

@@ -32,6 +32,28 @@ def test_false_discovery_of_a_hand_computed_case(spark):
     assert found == {"a": (0.5, False), "b": (0.04, True), "c": (0.04, True), "d": (0.04, True)}
 
 
+def test_unusual_prescribing_goes_through_the_lines_once(spark):
+    lines = spark.createDataFrame([(k, "X", 10 + k % 3 if k else 5000, 100.0) for k in range(40)], "npi long, drug_name string, total_claim_count long, total_drug_cost double")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    exclusions = spark.createDataFrame([(0, "a")], "npi long, excltype string")
+    found = screening.unusual_prescribing(lines.mapInArrow(counted, lines.schema), exclusions).where("measure = 'claims'").collect()
+    assert [(r["npi"], r["value"], r["typical"]) for r in found] == [(0, 5000.0, 11.0)] and seen.value == 40
+
+
+def test_lines_that_differ_in_where_a_null_stands_are_two(spark, sf_dir, tmp_path):
+    line = spark.read.parquet(os.path.join(sf_dir, "prescriptions.parquet")).limit(1)
+    one, other = (line.withColumns({a: F.lit("x"), b: F.lit(None).cast("string")}) for a, b in (
+        ("nppes_provider_city", "nppes_provider_state"), ("nppes_provider_state", "nppes_provider_city")))
+    one.unionByName(other).unionByName(one).write.parquet(str(tmp_path / "prescriptions.parquet"))
+    assert inputs.distinct_prescriptions(spark, str(tmp_path)).count() == 2
+
+
 def test_quarters_from_stored_months(spark, sf_dir, tmp_path):
     payments = inputs.payments_by_payer(spark, sf_dir)
     path = f"{tmp_path}/months"
